@@ -89,3 +89,32 @@ def mart_drift_report(spark: SparkSession, root: str) -> DataFrame:
 def refreshed_mart(spark: SparkSession, root: str) -> DataFrame:
     """The mart after one upsert of the recomputed metrics (no write)."""
     return upsert.upsert(tables.metrics_mart(spark, root), staged_mart_source(spark, root))
+
+
+def daily_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """The mart after replaying the daily job over every arrival day.
+
+    Runs happen on each calendar day on which transactions or quotes
+    arrived. Each run appends the day's accepted rows later than the staged
+    maximum and refreshes the mart; since staging only grows, the mart after
+    the last run is the upsert of the metrics over the final staging. The
+    cursors of all runs come from one running maximum over per-day maxima
+    (``operators.replay``), so the whole replay is a handful of aggregations
+    instead of one Spark job per day. ``jobs.daily.catch_up`` runs the same
+    replay day by day over real landing folders.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators import replay
+
+    tx = staged_transactions(spark, root)
+    quotes = staged_currencies(spark, root)
+    days = (
+        tx.select(F.to_date("landed_at").alias(replay.ARRIVAL))
+        .union(quotes.select(F.to_date("landed_at").alias(replay.ARRIVAL)))
+        .distinct()
+    )
+    kept_tx = replay.replay_daily_loads(tx, "transaction_dt", arrival_days=days).where(~F.col("skipped"))
+    kept_q = replay.replay_daily_loads(quotes, "date_update", arrival_days=days).where(~F.col("skipped"))
+    source = metrics.global_metrics(kept_tx, kept_q)
+    return upsert.upsert(tables.metrics_mart(spark, root), source)

@@ -147,6 +147,7 @@ def read_landing_csv(
     name_pattern: str | None = None,
     arrivals: bool = True,
     enforce_header: bool = False,
+    modified_after=None,
 ) -> DataFrame:
     """Read every matching CSV file under ``root`` with a fixed schema.
 
@@ -160,6 +161,13 @@ def read_landing_csv(
     reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if enforce_header:
         reader = reader.option("enforceSchema", "false")
+    if modified_after is not None:
+        # File-listing filter: older files are never opened. Compared in the
+        # session time zone, at one-second resolution, so back off a second.
+        import datetime as dt
+
+        after = modified_after - dt.timedelta(seconds=1)
+        reader = reader.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
     df = reader.csv(root)
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
