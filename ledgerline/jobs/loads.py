@@ -30,14 +30,17 @@ def currencies_table(spark: SparkSession, staging_root: str) -> StagingTable:
                         schemas.CURRENCIES_SCHEMA, schemas.CURRENCY_CURSOR)
 
 
-def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str) -> dict:
+def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
+              use_cursor: bool = True, load_id: str | None = None) -> dict:
     """Validate ``source`` and append what is new to ``table``.
 
     ``source`` has the table's columns (plus optional ``file_modified``).
     Returns rows read, rejected, not newer than the cursor and appended, the
-    cursor before and after, and whether anything was staged.
+    cursor before and after, and whether anything was staged. Without
+    ``use_cursor`` every accepted row is appended (streaming loads, where
+    each file is processed exactly once).
     """
-    cursor = table.cursor()
+    cursor = table.cursor() if use_cursor else None
     time_col = F.col(table.cursor_col)
     checked = validate(source)
     is_rejected = F.col(validation.REASON).isNotNull()
@@ -55,7 +58,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str)
         F.max(F.when(F.col(OUTCOME) == STAGED, time_col)).alias("cursor_max"),
         (F.max("file_modified") if has_file_time else F.lit(None).cast("timestamp_ntz")).alias("files_through"),
     )
-    load_id = new_id()
+    load_id = load_id or new_id()
     table.write_load(observed.where(F.col(OUTCOME).isNotNull()), load_id)
     stats = obs.get
     appended = stats["rows_appended"] or 0

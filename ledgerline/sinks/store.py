@@ -205,8 +205,8 @@ MART_COMMIT_SCHEMA = T.StructType(
 )
 
 
-class MartTable:
-    """A small table replaced as a whole on every publish.
+class VersionedTable:
+    """A table replaced as a whole on every publish (the mart, projections).
 
     Each publish writes a complete new version folder and then appends one
     manifest row; readers pick the latest committed version, so they never
@@ -268,3 +268,6 @@ class MartTable:
         version, rows = self.write_version(df, base_codes)
         self.commit_version(version, rows, **stats)
         return version
+
+
+MartTable = VersionedTable
