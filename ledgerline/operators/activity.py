@@ -9,6 +9,7 @@ from ledgerline import schemas
 from ledgerline.functions import day_of
 from ledgerline.operators import metrics
 from ledgerline.operators.rates import chosen_rate
+from ledgerline.session import materialize
 
 # Senders are hashed into this many slices when ranking a day's senders, so
 # a day with very many senders never has to be sorted in one task.
@@ -128,17 +129,19 @@ def active_senders_per_day(transactions: DataFrame, approx_rsd: float | None = N
 def new_senders_per_day(transactions: DataFrame) -> DataFrame:
     """Senders first seen each day and the running count of senders.
 
-    First days come from one aggregation per sender; the running sum runs
-    over the per-day table (one row per day), not over transactions.
+    One pass: valid rows collapse to (sender, day) pairs map-side; a window
+    per sender (a sender holds at most one row per day, however many
+    transactions it makes) marks its first day; a per-day count follows.
+    The running sum runs over the per-day table (one row per day).
     """
-    valid = metrics.valid_transactions(transactions).select(
-        day_of("transaction_dt").alias("date_update"), "account_number_from"
+    pairs = (
+        metrics.valid_transactions(transactions)
+        .groupBy("account_number_from", day_of("transaction_dt").alias("date_update"))
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
-    first_days = valid.groupBy("account_number_from").agg(F.min("date_update").alias("date_update"))
-    new_per_day = first_days.groupBy("date_update").agg(F.count(F.lit(1)).alias("new_senders"))
-    days = valid.select("date_update").distinct()
-    per_day = days.join(new_per_day, "date_update", "left").select(
-        "date_update", F.coalesce(F.col("new_senders"), F.lit(0)).alias("new_senders")
+    first = F.min("date_update").over(Window.partitionBy("account_number_from"))
+    per_day = pairs.withColumn("first_day", first).groupBy("date_update").agg(
+        F.count_if(F.col("date_update") == F.col("first_day")).alias("new_senders")
     )
     running = Window.orderBy("date_update").rowsBetween(Window.unboundedPreceding, 0)
     return per_day.select(
@@ -162,6 +165,7 @@ def _rated_groups(transactions: DataFrame, quotes: DataFrame, dims: list[str],
         F.count_if(F.col("amount").isNull()).alias("null_amounts"),
         F.max(F.col("country") == F.lit(base_country)).alias("in_base_country"),
     )
+    grouped = materialize(grouped)
     days = grouped.groupBy("date_update", "currency_code").agg(
         F.max("in_base_country").alias("in_base_country")
     )

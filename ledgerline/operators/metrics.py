@@ -15,8 +15,11 @@ Semantics (kept from the original warehouse query):
   converted amount is NULL and the day's total is NULL, never 0.
 
 Plan shape. The fact table is scanned once and reduced map-side to one row
-per (day, currency, sender) and then per (day, currency); everything after
-that (base codes, quote matching, fan-out) works on those small aggregates.
+per (day, currency, sender) and then per (day, currency); that small rollup
+is materialised (``session.materialize``) because three branches read it
+(the output, the base codes and the quote matching) and Catalyst would
+otherwise prune and recompute it per branch, scanning the facts three times.
+Everything after that works on small aggregates.
 The fan-out of the rate join is applied arithmetically: a group's joined sum
 is ``sum(amounts) * sum(rates)`` and its joined count is ``count * K``, so no
 transaction row is ever multiplied by the number of quotes, and a hot
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import day_of, is_valid_account, month_of, ratio_half_up
+from ledgerline.session import materialize
 
 RATE_MATCH_ALL = "all"
 RATE_MATCH_LATEST = "latest"
@@ -212,15 +216,19 @@ def daily_conversion(
     quotes: DataFrame,
     base_country: str = schemas.BASE_COUNTRY,
     approx_rsd: float | None = None,
+    codes: DataFrame | None = None,
 ) -> DataFrame:
     """Per (day, currency) rollup with base flag and quote statistics; the
-    shared input of the mart and its reports."""
+    shared input of the mart and its reports. ``codes`` overrides the base
+    codes derived from ``transactions`` (incremental refreshes)."""
     valid = valid_transactions(transactions)
     if approx_rsd is None:
         days = currency_day_rollup(sender_day_rollup(valid, base_country))
     else:
         days = currency_day_rollup_approx(valid, base_country, approx_rsd)
-    codes = base_codes(days)
+    days = materialize(days)
+    if codes is None:
+        codes = base_codes(days)
     return attach_rates(days, codes, matching_quote_stats(quotes, codes))
 
 
@@ -254,7 +262,7 @@ def monthly_metrics(
     sender-day rollup, so the facts are still scanned once.
     """
     valid = valid_transactions(transactions)
-    sender_days = sender_day_rollup(valid, base_country)
+    sender_days = materialize(sender_day_rollup(valid, base_country))
     days = currency_day_rollup(sender_days)
     codes = base_codes(days)
     daily = converted_measures(attach_rates(days, codes, matching_quote_stats(quotes, codes)), rate_match)
@@ -299,7 +307,7 @@ def converted_transactions(
     from ledgerline.operators.joins import bounded_broadcast
 
     valid = valid_transactions(transactions)
-    codes = (
+    codes = materialize(
         valid.where((F.col("country") == F.lit(base_country)) & F.col("currency_code").isNotNull())
         .select("currency_code")
         .distinct()
