@@ -170,7 +170,7 @@ class StagingTable:
         row = {f.name: None for f in LOAD_COMMIT_SCHEMA.fields}
         row.update(stats)
         row[LOAD_ID] = load_id
-        row["committed_at"] = dt.datetime.utcnow().replace(tzinfo=None)
+        row["committed_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.commits.append(row)
 
     def append(self, rows: DataFrame) -> int:
@@ -260,7 +260,7 @@ class VersionedTable:
         row.update(stats)
         row["version"] = version
         row["rows"] = rows
-        row["published_at"] = dt.datetime.utcnow().replace(tzinfo=None)
+        row["published_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.commits.append(row)
 
     def publish(self, df: DataFrame, base_codes: DataFrame | None = None, **stats) -> str:
