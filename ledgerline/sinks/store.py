@@ -160,6 +160,10 @@ class StagingTable:
         """Write rows tagged with ``outcome`` into the load's own folder."""
         cols = self.schema.fieldNames() + ["reject_reason", OUTCOME]
         out = tagged.select(*cols).withColumn(EVENT_DATE, F.to_date(F.col(self.cursor_col)))
+        # Shuffle by the partition folders so each day is written by few
+        # tasks (few, large files); adaptive execution splits a day that is
+        # larger than the advisory partition size over several tasks.
+        out = out.hint("rebalance", OUTCOME, EVENT_DATE)
         (
             out.write.mode("errorifexists")
             .partitionBy(OUTCOME, EVENT_DATE)
