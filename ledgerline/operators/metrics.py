@@ -1,6 +1,6 @@
 """The mart query: dollar turnover and activity per day and currency.
 
-Semantics (kept from the original warehouse query):
+Semantics:
 
 * A transaction is valid when it has a time, its status is exactly 'done' and
   both accounts are positive whole numbers (see ``functions.accounts``).
@@ -9,7 +9,7 @@ Semantics (kept from the original warehouse query):
 * Quotes join on currency and calendar day and are kept when either side of
   the pair is a base code. Every matching quote yields a joined row, so with
   K quotes a transaction is counted K times (``rate_match="all"``), the
-  original behaviour. ``rate_match="latest"`` converts each transaction with
+  mart's established definition, kept so its history stays comparable. ``rate_match="latest"`` converts each transaction with
   one quote per day instead: the latest quote into a base code.
 * Non-base amounts are multiplied by the quote's rate; without a quote the
   converted amount is NULL and the day's total is NULL, never 0.

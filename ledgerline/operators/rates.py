@@ -52,7 +52,7 @@ def rate_coverage_gaps(rated: DataFrame) -> DataFrame:
 
 
 def rate_fanout_report(rated: DataFrame) -> DataFrame:
-    """Where the original rate join repeats transactions (K > 1 quotes)."""
+    """Where the per-quote rate join repeats transactions (K > 1 quotes)."""
     return rated.where(
         F.col("currency_code").isNotNull() & (F.col("matching_quotes") > 1)
     ).select(

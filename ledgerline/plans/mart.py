@@ -23,7 +23,7 @@ def staged_currencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Daily dollar turnover per currency with the original rate join."""
+    """Daily dollar turnover per currency with the per-quote rate join."""
     return metrics.global_metrics(tables.transfers(spark, root), tables.fx_quotes(spark, root))
 
 
