@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import timestamp_ntz
 from ledgerline.operators import validation
-from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, new_id
+from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, new_id, observed
 from ledgerline.sources import landing
 
 
@@ -49,7 +49,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
     tagged = checked.withColumn(OUTCOME, outcome)
     has_file_time = "file_modified" in source.columns
     obs = Observation(f"load_{table_name.replace('.', '_')}")
-    observed = tagged.observe(
+    watched = tagged.observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(is_rejected).alias("rows_rejected"),
@@ -59,8 +59,9 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         (F.max("file_modified") if has_file_time else F.lit(None).cast("timestamp_ntz")).alias("files_through"),
     )
     load_id = load_id or new_id()
-    table.write_load(observed.where(F.col(OUTCOME).isNotNull()), load_id)
-    stats = obs.get
+    table.write_load(watched.where(F.col(OUTCOME).isNotNull()), load_id)
+    stats = observed(obs, {"rows_read": 0, "rows_rejected": 0, "rows_not_newer": 0, "rows_appended": 0,
+                           "cursor_max": None, "files_through": None})
     appended = stats["rows_appended"] or 0
     if appended or stats["rows_rejected"]:
         table.commit(

@@ -42,6 +42,16 @@ STAGED = "staged"
 REJECTED = "rejected"
 
 
+def observed(obs, defaults: dict) -> dict:
+    """Metrics of an Observation after its action. A plan with no input
+    partitions (no files at all) never reports metrics: that means no rows."""
+    try:
+        got = obs.get
+    except Exception:
+        got = {}
+    return {k: got.get(k, v) for k, v in defaults.items()}
+
+
 def new_id() -> str:
     """Sortable unique id: UTC milliseconds, then random hex."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
@@ -184,12 +194,12 @@ class StagingTable:
 
         load_id = new_id()
         obs = Observation("append")
-        observed = rows.select(*self.schema.fieldNames()).observe(
+        watched = rows.select(*self.schema.fieldNames()).observe(
             obs, F.count(F.lit(1)).alias("n"), F.max(self.cursor_col).alias("mx")
         )
-        tagged = observed.withColumn("reject_reason", F.lit(None).cast("string"))
+        tagged = watched.withColumn("reject_reason", F.lit(None).cast("string"))
         self.write_load(tagged.withColumn(OUTCOME, F.lit(STAGED)), load_id)
-        stats = obs.get
+        stats = observed(obs, {"n": 0, "mx": None})
         if stats["n"]:
             self.commit(load_id, rows_read=stats["n"], rows_appended=stats["n"], rows_rejected=0,
                         rows_not_newer=0, cursor_max=stats["mx"])
@@ -250,13 +260,13 @@ class VersionedTable:
 
         version = new_id()
         obs = Observation(f"publish_{version.replace('-', '_')}")
-        observed = df.select(*self.schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("n"))
-        observed.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+        watched = df.select(*self.schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("n"))
+        watched.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
         if base_codes is not None:
             base_codes.select("currency_code").coalesce(1).write.mode("errorifexists").parquet(
                 f"{self.path}/_base_codes/version={version}"
             )
-        return version, obs.get["n"]
+        return version, observed(obs, {"n": 0})["n"]
 
     def commit_version(self, version: str, rows: int, **stats) -> None:
         """Make a written version current: one manifest row."""
