@@ -167,3 +167,37 @@ def file_load_audit(objects: DataFrame, transfers: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).cast("long").alias("late_rows"),
     )
     return audit.withColumn("header_only", F.col("rows") == 0)
+
+
+def arrival_lag_profile(transfers: DataFrame) -> DataFrame:
+    """Accepted rows per arrival day and lag in days between the event day
+    and the arrival day, with distinct operations and how many of the rows
+    are repeats of a record delivered earlier (same nine record columns,
+    earlier arrival).
+
+    Shows how late records arrive and therefore what a daily load cursor
+    drops or a catch-up must replay. Copies are first collapsed map-side to
+    one row per (record, arrival time); the window that finds a record's
+    first arrival then sees at most one row per arrival of that record.
+    """
+    from pyspark.sql import Window
+
+    per_arrival = (
+        validation.accepted_transactions(transfers)
+        .groupBy(*schemas.TRANSACTION_COLUMNS, "landed_at")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    first = F.min("landed_at").over(Window.partitionBy(*schemas.TRANSACTION_COLUMNS))
+    return (
+        per_arrival.withColumn("first_landed_at", first)
+        .groupBy(
+            F.to_date("landed_at").alias("arrival_date"),
+            F.datediff(F.to_date("landed_at"), F.to_date("transaction_dt")).alias("lag_days"),
+        )
+        .agg(
+            F.sum("copies").cast("long").alias("rows"),
+            F.count_distinct("operation_id").alias("operations"),
+            F.sum(F.when(F.col("landed_at") > F.col("first_landed_at"), F.col("copies")).otherwise(0))
+            .cast("long").alias("redelivered_rows"),
+        )
+    )

@@ -103,6 +103,7 @@ def turnover_change_drivers(rated: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "quote_inverse_consistency",
     "daily_closing_rates",
     "rate_coverage_gaps",
     "rate_fanout_report",
@@ -110,3 +111,32 @@ __all__ = [
     "chosen_rate",
     "metrics",
 ]
+
+
+def quote_inverse_consistency(closing: DataFrame) -> DataFrame:
+    """Per day and unordered currency pair (a < b): the closing rate a->b, the
+    closing rate b->a, their product and its distance from 1.
+
+    A healthy pair multiplies to about 1; a stale or mistyped quote (a rate
+    a million times off, a rate entered the wrong way round) stands out
+    before it reaches the mart. ``closing`` is ``daily_closing_rates``
+    output, one row per pair and day, so the self-join is small.
+    """
+    fwd = closing.alias("f")
+    inv = closing.alias("i")
+    joined = fwd.join(
+        inv,
+        (F.col("f.currency_code") == F.col("i.currency_code_with"))
+        & (F.col("f.currency_code_with") == F.col("i.currency_code"))
+        & (F.col("f.quote_date") == F.col("i.quote_date")),
+    ).where(F.col("f.currency_code") < F.col("f.currency_code_with"))
+    product = F.col("f.closing_rate") * F.col("i.closing_rate")
+    return joined.select(
+        F.col("f.quote_date").alias("quote_date"),
+        F.col("f.currency_code").alias("currency_code"),
+        F.col("f.currency_code_with").alias("currency_code_with"),
+        F.col("f.closing_rate").alias("rate"),
+        F.col("i.closing_rate").alias("inverse_rate"),
+        product.alias("product"),
+        F.abs(product - F.lit(1.0)).alias("deviation"),
+    )

@@ -52,3 +52,8 @@ def skipped_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows the daily cursor drops when every arrival day is loaded in order."""
     accepted = validation.accepted_transactions(tables.transfers(spark, root))
     return replay.skipped_late_rows(replay.replay_daily_loads(accepted, "transaction_dt"))
+
+
+def arrival_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows per arrival day and days of lag behind their event day."""
+    return quality.arrival_lag_profile(tables.transfers(spark, root))

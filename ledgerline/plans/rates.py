@@ -26,3 +26,8 @@ def rate_fanout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def turnover_change_drivers(spark: SparkSession, root: str) -> DataFrame:
     return rates.turnover_change_drivers(_rated(spark, root))
+
+
+def quote_inverse_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Closing rate of each pair times that of its inverse, per day."""
+    return rates.quote_inverse_consistency(rates.daily_closing_rates(tables.fx_quotes(spark, root)))
