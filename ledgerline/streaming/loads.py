@@ -42,7 +42,11 @@ def batch_load_id(query_name: str, batch_id: int) -> str:
 
 
 def _already_committed(table: StagingTable, load_id: str) -> bool:
-    return table.commits.read().where(F.col("load_id") == load_id).limit(1).count() > 0
+    """Whether any attempt of this micro-batch committed (attempts are
+    committed as ``<load_id>-<attempt id>``, empty batches as ``<load_id>``)."""
+    ids = table.commits.read().select("load_id")
+    hit = (F.col("load_id") == load_id) | F.col("load_id").startswith(load_id + "-")
+    return ids.where(hit).limit(1).count() > 0
 
 
 def stage_batch(table: StagingTable, validate, table_name: str, query_name: str,
