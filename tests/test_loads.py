@@ -159,3 +159,41 @@ def test_refresh_is_idempotent_and_incremental_equals_full(spark, workdir):
     assert refresh_mart_incremental(spark, staging, mart_b)["mode"] == "unchanged"
     golden = metrics.global_metrics(fx.transactions(spark), fx.quotes(spark))
     assert fx.by_key(golden).items() <= {(r[0], r[1]): r[2:] for r in a}.items()
+
+
+def test_bucketed_layout_is_recorded_in_catalog(spark, workdir):
+    from ledgerline.sinks import layouts
+
+    df = fx.transactions(spark)
+    layouts.write_bucketed(df, "t_bucketed_test", os.path.join(workdir, "b"), 4,
+                           ["transaction_dt", "operation_id"], ["transaction_dt", "operation_id"])
+    info = {r[0].strip(): (r[1] or "").strip() for r in spark.sql("DESCRIBE TABLE EXTENDED t_bucketed_test").collect()}
+    assert info["Num Buckets"] == "4"
+    assert info["Bucket Columns"] == "[`transaction_dt`, `operation_id`]"
+    assert info["Sort Columns"] == "[`transaction_dt`, `operation_id`]"
+    assert spark.table("t_bucketed_test").count() == df.count()
+
+
+def test_sorted_copy_is_sorted_within_files_and_replaced_whole(spark, workdir):
+    from ledgerline.sinks import layouts
+    from ledgerline.sinks.store import VersionedTable
+
+    df = fx.transactions(spark)
+    target = VersionedTable(spark, os.path.join(workdir, "copy"), df.select("operation_id", "transaction_dt").schema)
+    v1 = layouts.rebuild_sorted_copy(df, target, ["operation_id", "transaction_dt"], ["transaction_dt"], partitions=3)
+    v2 = layouts.rebuild_sorted_copy(df, target, ["operation_id", "transaction_dt"], ["transaction_dt"], partitions=3)
+    assert v1 != v2 and target.current()["version"] == v2
+    files = target.read().select(F.input_file_name().alias("f"), "transaction_dt").collect()
+    by_file = {}
+    for f, t in files:
+        by_file.setdefault(f, []).append(t)
+    assert all(ts == sorted(ts) for ts in by_file.values())
+    assert target.read().count() == df.count()
+
+
+def test_inferred_scan_loses_leading_zeros(spark, workdir):
+    path = os.path.join(workdir, "rates.csv")
+    write(path, ["036,840,2026-02-01 00:00:00,0.66"], header="currency_code,currency_code_with,date_update,currency_code_div")
+    df = landing.scan_csv_inferred(spark, path)
+    assert dict(df.dtypes)["currency_code"] == "int"
+    assert df.first()["currency_code"] == 36
