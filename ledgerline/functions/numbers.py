@@ -19,8 +19,3 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Col
     d = denominator.cast("long")
     scaled = (n * (2 * factor) + d).cast("decimal(38,0)") / (d * 2).cast("decimal(38,0)")
     return F.when(d > 0, F.floor(scaled).cast("double") / F.lit(float(factor)))
-
-
-def sum_or_null(c: Column) -> Column:
-    """SUM that ignores NULLs and is NULL when every input is NULL (SQL SUM)."""
-    return F.sum(c)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import day_of
-from ledgerline.operators import metrics
 
 
 def daily_closing_rates(quotes: DataFrame) -> DataFrame:
@@ -102,17 +101,6 @@ def turnover_change_drivers(rated: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "quote_inverse_consistency",
-    "daily_closing_rates",
-    "rate_coverage_gaps",
-    "rate_fanout_report",
-    "turnover_change_drivers",
-    "chosen_rate",
-    "metrics",
-]
-
-
 def quote_inverse_consistency(closing: DataFrame) -> DataFrame:
     """Per day and unordered currency pair (a < b): the closing rate a->b, the
     closing rate b->a, their product and its distance from 1.
