@@ -13,14 +13,18 @@ from ledgerline.sinks.store import VersionedTable
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
-                   bucket_cols: list[str], sort_cols: list[str] | None = None) -> None:
+                   bucket_cols: list[str], sort_cols: list[str] | None = None,
+                   files_per_bucket: int = 1) -> None:
     """Replace ``table_name`` (stored at ``path``) with ``df`` hashed into
     ``buckets`` buckets on ``bucket_cols`` and sorted within each bucket.
 
-    Rows are first shuffled on the bucket columns with as many partitions as
-    buckets, so each bucket is written by one task as one file.
+    Rows are first shuffled on the bucket columns into ``buckets x
+    files_per_bucket`` partitions. Spark's bucket id is the same Murmur3 hash
+    modulo ``buckets``, so every partition holds rows of exactly one bucket
+    and each task writes one sorted file; raise ``files_per_bucket`` with the
+    data volume to keep files and tasks at a sensible size.
     """
-    out = df.repartition(buckets, *bucket_cols)
+    out = df.repartition(buckets * max(1, files_per_bucket), *bucket_cols)
     w = out.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, *bucket_cols)
     if sort_cols:
         w = w.sortBy(*sort_cols)

@@ -197,3 +197,56 @@ def test_inferred_scan_loses_leading_zeros(spark, workdir):
     df = landing.scan_csv_inferred(spark, path)
     assert dict(df.dtypes)["currency_code"] == "int"
     assert df.first()["currency_code"] == 36
+
+
+def test_each_bucket_file_holds_one_bucket(spark, workdir):
+    from ledgerline.sinks import layouts
+
+    df = spark.range(2000).select((F.col("id") % 97).alias("k"), F.col("id"))
+    path = os.path.join(workdir, "b3")
+    layouts.write_bucketed(df, "t_bucket_files", path, 4, ["k"], ["k"], files_per_bucket=3)
+    names = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    # file names end in _<bucket id>.c000...; one bucket per writing task
+    buckets = {}
+    for n in names:
+        task = n.split("-")[1]
+        buckets.setdefault(task, set()).add(n.split("_")[-1].split(".")[0])
+    assert all(len(b) == 1 for b in buckets.values())
+    assert spark.table("t_bucket_files").count() == 2000
+
+
+def test_daily_run_after_a_stop_matches_one_uninterrupted_run(spark, workdir):
+    from ledgerline.jobs import daily
+
+    root = os.path.join(workdir, "landing")
+    rates_header = "currency_code,currency_code_with,date_update,currency_code_div"
+    write(f"{root}/2022-10-02/landing/currencies_history.csv",
+          [f"{q[0]},{q[1]},{q[2].isoformat(sep=' ')},{q[3]}" for q in fx.GOLDEN_QUOTES], header=rates_header)
+    lines = []
+    for r in fx.GOLDEN_TRANSACTIONS:
+        amount = "" if r[7] is None else repr(r[7])
+        frm = "" if r[1] is None else r[1]
+        lines.append(f"{r[0]},{frm},{r[2]},{r[3]},{r[4]},{r[5]},{r[6]},{amount},{r[8].isoformat(sep=' ')}")
+    write(f"{root}/2022-10-02/landing/shard=000/transactions_batch_0.csv", lines)
+    stale = spark.createDataFrame([(fx.D1, None, 1.0, 1, 1.0, 1)], schemas.MART_SCHEMA)
+
+    def fresh(name):
+        staging, mart_path = os.path.join(workdir, name, "staging"), os.path.join(workdir, name, "mart")
+        mart_table(spark, mart_path).publish(stale)
+        return staging, mart_path
+
+    s1, m1 = fresh("once")
+    daily.daily_run(spark, root, s1, m1)
+    s2, m2 = fresh("stopped")
+    # The first attempt stops after both loads, before the refresh.
+    loads.load_currencies(spark, daily.latest_rates_file(spark, root), s2)
+    loads.load_transactions(spark, root, s2)
+    daily.daily_run(spark, root, s2, m2)
+    daily.daily_run(spark, root, s2, m2)
+    def rows(m):
+        return sorted(map(tuple, mart_table(spark, m).read().collect()), key=str)
+
+    assert rows(m1) == rows(m2)
+    assert loads.transactions_table(spark, s1).read().count() == loads.transactions_table(spark, s2).read().count()
+    assert fx.by_key(metrics.global_metrics(fx.transactions(spark), fx.quotes(spark))).items() <= \
+        {(r[0], r[1]): r[2:] for r in rows(m2)}.items()
