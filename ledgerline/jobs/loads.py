@@ -10,6 +10,8 @@ cursor (one value) and the counts reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from ledgerline.operators import validation
 from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, new_id, observed
 from ledgerline.sources import landing
 
+log = logging.getLogger(__name__)
+
 
 def transactions_table(spark: SparkSession, staging_root: str) -> StagingTable:
     return StagingTable(spark, f"{staging_root.rstrip('/')}/transactions",
@@ -75,7 +79,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
             files_through=stats["files_through"],
         )
     cursor_after = stats["cursor_max"] if appended and (cursor is None or stats["cursor_max"] > cursor) else cursor
-    return {
+    report = {
         "table_name": table_name,
         "rows_read": stats["rows_read"],
         "rows_rejected": stats["rows_rejected"],
@@ -86,6 +90,8 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         "wrote": appended > 0,
         "load_id": load_id if (appended or stats["rows_rejected"]) else None,
     }
+    log.info("load %s", report)
+    return report
 
 
 def load_currencies(spark: SparkSession, rates_file: str, staging_root: str) -> dict:

@@ -250,3 +250,20 @@ def test_daily_run_after_a_stop_matches_one_uninterrupted_run(spark, workdir):
     assert loads.transactions_table(spark, s1).read().count() == loads.transactions_table(spark, s2).read().count()
     assert fx.by_key(metrics.global_metrics(fx.transactions(spark), fx.quotes(spark))).items() <= \
         {(r[0], r[1]): r[2:] for r in rows(m2)}.items()
+
+
+def test_header_check_rejects_reordered_columns(spark, workdir):
+    import pytest as _pytest
+
+    path = os.path.join(workdir, "h", "landing", "transactions_batch_0.csv")
+    reordered = ",".join(["account_number_from", "operation_id"] + schemas.TRANSACTION_COLUMNS[2:])
+    write(path, [tx_line("a", "2026-02-01 10:00:00")], header=reordered)
+    root = os.path.join(workdir, "h")
+    # By position (the default), the first column is read as operation_id.
+    positional = landing.read_landing_csv(spark, root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
+                                          arrivals=False)
+    assert positional.first()["operation_id"] == "a"
+    checked = landing.read_landing_csv(spark, root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
+                                       arrivals=False, enforce_header=True)
+    with _pytest.raises(Exception):
+        checked.collect()
