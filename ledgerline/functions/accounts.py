@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _DIGITS = r"^\s*([0-9]{1,20})\s*$"
 _NEGATIVE = r"^\s*-([0-9]{1,20})\s*$"
 _HAS_NONZERO = r"[1-9]"
+# One pass: 1 to 20 digits between optional white space, not all zeros.
+_VALID = r"^\s*(?=[0-9]{1,20}\s*$)0*[1-9][0-9]*\s*$"
 
 
 def _col(c) -> Column:
@@ -22,9 +24,7 @@ def _col(c) -> Column:
 
 def is_valid_account(c) -> Column:
     """True when the text is a positive whole number of at most 20 digits."""
-    c = _col(c)
-    digits = F.regexp_extract(c, _DIGITS, 1)
-    return F.coalesce(c.rlike(_DIGITS) & digits.rlike(_HAS_NONZERO), F.lit(False))
+    return F.coalesce(_col(c).rlike(_VALID), F.lit(False))
 
 
 def account_category(c) -> Column:
