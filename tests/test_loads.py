@@ -267,3 +267,21 @@ def test_header_check_rejects_reordered_columns(spark, workdir):
                                        arrivals=False, enforce_header=True)
     with _pytest.raises(Exception):
         checked.collect()
+
+
+def test_loading_in_increasing_time_batches_equals_one_load(spark, workdir):
+    lines = [tx_line(f"op{i:02d}", f"2026-02-0{1 + i // 10} {i % 10:02d}:00:00.{i:06d}") for i in range(30)]
+    lines.append(lines[5])  # a repeated record travels in the same file
+    one_root, batch_root = os.path.join(workdir, "one"), os.path.join(workdir, "batches")
+    write(f"{one_root}/d1/landing/transactions_batch_0.csv", lines)
+    for k in range(3):
+        write(f"{batch_root}/d{k}/landing/transactions_batch_0.csv",
+              [ln for ln in lines if ln.split(",")[-1].startswith(f"2026-02-0{k + 1}")])
+    one, batched = os.path.join(workdir, "s_one"), os.path.join(workdir, "s_batched")
+    loads.load_transactions(spark, one_root, one)
+    for k in range(3):
+        loads.load_transactions(spark, f"{batch_root}/d{k}", batched, arrivals=False)
+    def rows(staging):
+        return sorted(map(tuple, loads.transactions_table(spark, staging).read().collect()), key=str)
+
+    assert rows(one) == rows(batched) and len(rows(one)) == 31
