@@ -214,6 +214,7 @@ MART_COMMIT_SCHEMA = T.StructType(
         T.StructField("rows_inserted", T.LongType()),
         T.StructField("transaction_loads", T.ArrayType(T.StringType())),
         T.StructField("currency_loads", T.ArrayType(T.StringType())),
+        T.StructField("through_batch", T.LongType()),
         T.StructField("published_at", T.TimestampNTZType()),
     ]
 )

@@ -3,32 +3,116 @@
 A streaming aggregation keyed by operation id keeps, in Spark's checkpointed
 state store, the newest record (``max_by`` over the record order) and the
 record count. In update mode each micro-batch emits only the ids it changed;
-``foreachBatch`` upserts them into a versioned table, keyed by batch id so a
-replayed batch is applied once.
+``foreachBatch`` appends them to a ``LatestRecordTable`` keyed by batch id,
+so a replayed batch is applied once and a batch costs the size of its
+changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schemas
 from ledgerline.operators.quality import TRANSFER_COLUMNS, latest_record
-from ledgerline.sinks.store import VersionedTable
+from ledgerline.sinks.store import Manifest, VersionedTable, new_id, observed
 from ledgerline.sources import landing
 from ledgerline.streaming import loads as stream_loads
 
-def latest_table(spark: SparkSession, path: str) -> VersionedTable:
-    from pyspark.sql import types as T
+BATCH = "_batch"
+
+CHANGE_COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+
+
+class LatestRecordTable:
+    """One current row per operation id, kept as a base snapshot plus the
+    change batches appended since.
+
+    A micro-batch writes only the rows it changed (full current records,
+    tagged with the batch id) into a folder of its own and commits it with a
+    manifest row, so its cost follows the size of the change, not of the
+    table. Reading takes, per id, the row of the newest batch (a ``max_by``
+    aggregation over base and changes). Every ``compact_every`` batches the
+    current view is published as a new base version, which bounds the
+    number of change folders a reader merges.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = T.StructType(list(schemas.TRANSACTIONS_SCHEMA.fields) + [
+            T.StructField("src_file", T.StringType()),
+            T.StructField("src_version", T.LongType()),
+            T.StructField("landed_at", T.TimestampNTZType()),
+            T.StructField("records", T.LongType()),
+        ])
+        with_batch = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
+        self.base = VersionedTable(spark, f"{self.path}/base", with_batch)
+        self.changes = Manifest(spark, f"{self.path}/_changes", CHANGE_COMMIT_SCHEMA)
+        self.compact_every = compact_every
+
+    def _base_through(self) -> int:
+        cur = self.base.current()
+        return -1 if cur is None else int(cur["through_batch"])
+
+    def applied(self, batch_id: int) -> bool:
+        return self.changes.read().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    schema = T.StructType(list(schemas.TRANSACTIONS_SCHEMA.fields) + [
-        T.StructField("src_file", T.StringType()),
-        T.StructField("src_version", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("records", T.LongType()),
-    ])
-    return VersionedTable(spark, path, schema)
+    def _pending(self) -> list:
+        through = self._base_through()
+        return self.changes.read().where(F.col("batch_id") > through).select("batch_id", "folder").collect()
+
+    def _merged(self) -> DataFrame:
+        cols = self.schema.fieldNames()
+        parts = [self.base.read()] if self.base.current() is not None else []
+        folders = [r["folder"] for r in self._pending()]
+        if folders:
+            parts.append(self.spark.read.schema(self.base.schema).parquet(*folders))
+        if not parts:
+            return self.spark.createDataFrame([], self.base.schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = F.max_by(F.struct(*[F.col(c) for c in cols + [BATCH]]), F.col(BATCH))
+        return rows.groupBy("operation_id").agg(newest.alias("r")).select("r.*")
+
+    def read(self) -> DataFrame:
+        """The current row of every operation id."""
+        return self._merged().drop(BATCH)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch of changed rows (once per batch id)."""
+        if self.applied(batch_id):
+            return
+        folder = f"{self.path}/changes/batch={batch_id:012d}-{new_id()}"
+        obs = Observation(f"latest_{batch_id}_{new_id().replace('-', '_')}")
+        out = changed.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
+        self.changes.append({"batch_id": batch_id, "folder": folder,
+                             "rows": observed(obs, {"n": 0})["n"],
+                             "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)})
+        if len(self._pending()) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Publish the current view as the new base; later readers skip the
+        change folders it covers (the base records the last batch id)."""
+        pending = self._pending()
+        if not pending:
+            return
+        through = max(r["batch_id"] for r in pending)
+        self.base.publish(self._merged(), through_batch=through)
+
+
+def latest_table(spark: SparkSession, path: str) -> LatestRecordTable:
+    return LatestRecordTable(spark, path)
 
 
 def start_latest_status_stream(spark: SparkSession, records: DataFrame, table_path: str,
@@ -43,16 +127,8 @@ def start_latest_status_stream(spark: SparkSession, records: DataFrame, table_pa
     )
 
     def upsert_batch(changed: DataFrame, batch_id: int) -> None:
-        current = table.current()
-        if current is not None and current["transaction_loads"] and str(batch_id) in current["transaction_loads"]:
-            return
-        rows = changed.select(
-            *[F.col("r." + c).alias(c) for c in TRANSFER_COLUMNS], "records"
-        )
-        old = table.read()
-        kept = old.join(rows.select("operation_id"), "operation_id", "left_anti")
-        applied = list(current["transaction_loads"] or []) if current is not None else []
-        table.publish(kept.unionByName(rows), transaction_loads=applied + [str(batch_id)])
+        rows = changed.select(*[F.col("r." + c).alias(c) for c in TRANSFER_COLUMNS], "records")
+        table.apply(rows, batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -58,4 +58,8 @@ def test_latest_status_stream_keeps_newest_record(spark, workdir):
            for r in latest_status.latest_table(spark, path).read().collect()}
     # Same event time: the later arrival wins; an older event never does.
     assert got == {"a": ("done", 3, 12), "b": ("done", 1, 11)}
-    assert isinstance(latest_status.latest_table(spark, path).schema, T.StructType)
+    table = latest_status.latest_table(spark, path)
+    assert isinstance(table.schema, T.StructType)
+    table.compact()
+    again = {r["operation_id"]: (r["status"], r["records"], r["src_version"]) for r in table.read().collect()}
+    assert again == got and table._pending() == []
