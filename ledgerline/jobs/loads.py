@@ -121,7 +121,7 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
     modified_after = table.files_through() if only_new_files else None
     source = landing.read_landing_csv(
         spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
-        landing.TRANSACTION_FILE_PATTERN, arrivals, modified_after=modified_after,
+        landing.TRANSACTION_FILE_PATTERN, arrivals, modified_after=modified_after, splittable="auto",
     ).drop("source_file")
     return load_rows(source, table, validation.validate_transactions, "staging.transactions")
 

@@ -106,7 +106,8 @@ def changed_files_since(objects: DataFrame, since, until) -> DataFrame:
     )
 
 
-def list_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def list_folder(spark: SparkSession, root: str, glob: str | None = None,
+                modified_after: str | None = None) -> DataFrame:
     """Files under a folder (recursively) as (path, size_bytes, last_modified).
 
     Uses the ``binaryFile`` source with the content column pruned, so only
@@ -115,6 +116,8 @@ def list_folder(spark: SparkSession, root: str, glob: str | None = None) -> Data
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
     return reader.load(root).select(
         F.col("path"),
         F.col("length").alias("size_bytes"),
@@ -139,6 +142,37 @@ def _root_tail(root: str) -> str:
     return re.escape(path)
 
 
+def _bytes(text: str) -> int:
+    """Spark size text ('128m', '134217728b', '1g') in bytes."""
+    t = str(text).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if t.endswith(suffix):
+            return int(float(t[: -len(suffix)]) * units[suffix])
+    return int(t)
+
+
+def _files_with_open_quotes(spark: SparkSession, root: str, glob: str, name_pattern: str | None,
+                            modified_after: str | None) -> list[str]:
+    """Paths of files in which some line ends inside a quoted field.
+
+    In this dialect quotes come in pairs on a line (enclosing quotes and
+    doubled inner quotes), so a line with an odd number of quote characters
+    continues a field onto the next line. The check reads the files as
+    plain text, which Spark splits freely; only file paths reach the driver.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    lines = reader.text(root)
+    if name_pattern:
+        lines = lines.where(F.col("_metadata.file_name").rlike(name_pattern))
+    quote = CSV_OPTIONS["quote"]
+    quotes = F.length("value") - F.length(F.regexp_replace("value", quote, ""))
+    flagged = lines.where(quotes % 2 == 1).select(F.col("_metadata.file_path").alias("p")).distinct()
+    return [r[0] for r in flagged.collect()]
+
+
 def read_landing_csv(
     spark: SparkSession,
     root: str,
@@ -148,34 +182,66 @@ def read_landing_csv(
     arrivals: bool = True,
     enforce_header: bool = False,
     modified_after=None,
+    splittable: bool | str = False,
 ) -> DataFrame:
     """Read every matching CSV file under ``root`` with a fixed schema.
 
     Columns bind by position, as a bulk loader binds them; with
     ``enforce_header=True`` Spark instead checks the header names against the
     schema and fails on a mismatch. Adds ``source_file`` (object key) and
-    ``file_modified``. The name pattern is applied to ``_metadata.file_name``,
-    which Spark evaluates from the file listing.
+    ``file_modified``. The name pattern is applied to ``_metadata.file_name``.
+
+    Quoted fields may hold line breaks, which needs whole-file parsing
+    (one task per file). With ``splittable=True`` only the files that
+    actually contain such a field are parsed whole; all other files are
+    parsed line by line, so Spark splits a large file across many tasks.
+    ``splittable="auto"`` does that only when some matching file is larger
+    than ``spark.sql.files.maxPartitionBytes`` (a metadata-only listing
+    decides), since smaller files gain nothing from splitting.
     """
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
-    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    if enforce_header:
-        reader = reader.option("enforceSchema", "false")
+    after = None
     if modified_after is not None:
         # File-listing filter: older files are never opened. Compared in the
         # session time zone, at one-second resolution, so back off a second.
         import datetime as dt
 
-        after = modified_after - dt.timedelta(seconds=1)
-        reader = reader.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
-    df = reader.csv(root)
+        after = (modified_after - dt.timedelta(seconds=1)).strftime("%Y-%m-%dT%H:%M:%S")
+
+    def reader(multi_line: bool):
+        r = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+        r = r.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+        if enforce_header:
+            r = r.option("enforceSchema", "false")
+        if after:
+            r = r.option("modifiedAfter", after)
+        return r
+
+    if splittable == "auto":
+        split_size = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+        largest = list_folder(spark, root, glob, after).agg(F.max("size_bytes")).first()[0]
+        splittable = largest is not None and largest > split_size
+    if splittable:
+        whole = _files_with_open_quotes(spark, root, glob, name_pattern, after)
+        df = reader(False).csv(root)
+        if whole:
+            df = df.where(~F.col("_metadata.file_path").isin(whole))
+    else:
+        df = reader(True).csv(root)
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
-    return df.select(
+    out = df.select(
         *schema.fieldNames(),
         _object_key(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
     )
+    if splittable and whole:
+        multi = reader(True).csv(whole).select(
+            *schema.fieldNames(),
+            _object_key(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
+        )
+        out = out.unionByName(multi)
+    return out
 
 
 def scan_landing_files(spark: SparkSession, root: str, arrivals: bool = True) -> DataFrame:
@@ -193,6 +259,7 @@ def scan_landing_files(spark: SparkSession, root: str, arrivals: bool = True) ->
         TRANSACTION_FILE_GLOB,
         TRANSACTION_FILE_PATTERN,
         arrivals,
+        splittable="auto",
     )
     return df.drop("file_modified")
 

@@ -285,3 +285,19 @@ def test_loading_in_increasing_time_batches_equals_one_load(spark, workdir):
         return sorted(map(tuple, loads.transactions_table(spark, staging).read().collect()), key=str)
 
     assert rows(one) == rows(batched) and len(rows(one)) == 31
+
+
+def test_large_files_split_and_keep_multiline_records(spark, workdir):
+    root = os.path.join(workdir, "big")
+    plain = [tx_line(f"p{i:04d}", "2026-02-01 10:00:00") for i in range(400)]
+    write(f"{root}/d1/landing/transactions_batch_0.csv", plain)
+    write(f"{root}/d1/landing/transactions_batch_1.csv", ["'x\ny',1,2,840,usa,done,t,1.0,2026-02-01 10:00:00"] + plain[:3])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        df = landing.scan_landing_files(spark, root)
+        rows = df.collect()
+        parts = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 404 and parts > 2
+    assert sum(1 for r in rows if r["operation_id"] == "x\ny") == 1
