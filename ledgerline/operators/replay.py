@@ -55,3 +55,15 @@ def skipped_late_rows(replayed: DataFrame, time_col: str = "transaction_dt") ->
             F.count_distinct("operation_id").alias("operations_skipped"),
         )
     )
+
+
+def run_report(replayed: DataFrame, time_col: str) -> DataFrame:
+    """Per arrival day (one run each): the cursor the run started from, rows
+    that landed, rows appended, rows skipped, and the cursor after the run."""
+    return replayed.groupBy(ARRIVAL).agg(
+        F.max("cursor_before").alias("cursor_before"),
+        F.count(F.lit(1)).alias("rows_landed"),
+        F.count_if(~F.col("skipped")).alias("rows_appended"),
+        F.count_if(F.col("skipped")).alias("rows_skipped"),
+        F.greatest(F.max("cursor_before"), F.max(time_col)).alias("cursor_after"),
+    )

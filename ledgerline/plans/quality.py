@@ -67,3 +67,11 @@ def skipped_late_rows(spark: SparkSession, root: str) -> DataFrame:
 def arrival_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """Accepted rows per arrival day and days of lag behind their event day."""
     return quality.arrival_lag_profile(tables.transfers(spark, root))
+
+
+def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction-load accounting of every daily run when arrival days are
+    replayed in order: cursor before and after, rows landed, appended and
+    skipped as late."""
+    accepted = validation.accepted_transactions(tables.transfers(spark, root))
+    return replay.run_report(replay.replay_daily_loads(accepted, "transaction_dt"), "transaction_dt")
