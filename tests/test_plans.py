@@ -16,7 +16,7 @@ PLANS = {
     if not name.startswith("_") and getattr(getattr(mod, name), "__module__", "") == mod.__name__
 }
 # The load-cursor replays read per-day maxima first, then the rows.
-TWO_SCANS = {"skipped_late_rows", "daily_catch_up"}
+TWO_SCANS = {"skipped_late_rows", "daily_catch_up", "catch_up_runs"}
 
 
 def formatted(df) -> str:
