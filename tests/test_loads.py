@@ -301,3 +301,28 @@ def test_large_files_split_and_keep_multiline_records(spark, workdir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 404 and parts > 2
     assert sum(1 for r in rows if r["operation_id"] == "x\ny") == 1
+
+
+def test_recreated_table_enforces_declared_lengths(spark, workdir):
+    from ledgerline.sinks import catalog
+
+    catalog.recreate_table(spark, "t_staging_tx", "transactions", location=os.path.join(workdir, "t"))
+    catalog.recreate_table(spark, "t_staging_tx", "transactions", location=os.path.join(workdir, "t2"))
+    fx.transactions(spark).limit(3).write.insertInto("t_staging_tx")
+    assert spark.table("t_staging_tx").count() == 3
+    too_long = fx.transactions(spark, [("x", "1", "2", "8400", "usa", "done", "t", 1.0, fx.ts("2026-02-01 00:00:00"))])
+    with __import__("pytest").raises(Exception):
+        too_long.write.insertInto("t_staging_tx")
+
+
+def test_views_show_committed_data(spark, workdir):
+    from ledgerline.sinks import catalog
+
+    staging, mart_path = os.path.join(workdir, "staging"), os.path.join(workdir, "mart")
+    loads.transactions_table(spark, staging).append(fx.transactions(spark))
+    loads.currencies_table(spark, staging).append(fx.quotes(spark))
+    refresh_mart(spark, staging, mart_path)
+    names = catalog.register_views(spark, staging, mart_path, prefix="v_")
+    assert names == ["v_staging_transactions", "v_staging_currencies", "v_global_metrics"]
+    got = spark.sql("SELECT currency_from, SUM(cnt_transactions) FROM v_global_metrics GROUP BY 1").collect()
+    assert dict((r[0], r[1]) for r in got) == {"036": 1, "840": 5, "978": 5}
