@@ -326,3 +326,18 @@ def test_views_show_committed_data(spark, workdir):
     assert names == ["v_staging_transactions", "v_staging_currencies", "v_global_metrics"]
     got = spark.sql("SELECT currency_from, SUM(cnt_transactions) FROM v_global_metrics GROUP BY 1").collect()
     assert dict((r[0], r[1]) for r in got) == {"036": 1, "840": 5, "978": 5}
+
+
+def test_database_move_keeps_one_copy_per_row_id(spark):
+    import uuid
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc.execute(spark, url, ["CREATE TABLE t (id BIGINT, name VARCHAR(5))"])
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string")
+    # Side table as a retried task would leave it: rows 0 and 2 written twice.
+    side = spark.createDataFrame([(1, "a", 0), (1, "a", 1), (2, None, 2), (1, "a", 0), (2, None, 2)],
+                                 f"id long, name string, {jdbc.ROW_ID} long")
+    side.write.format("jdbc").option("url", url).option("dbtable", "t_side").save()
+    jdbc.execute(spark, url, [jdbc._move_statement(df, "t_side", "t", "id BIGINT, name VARCHAR(5)")])
+    got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "t").collect())
+    assert got == [(1, "a"), (1, "a"), (2, None)]
