@@ -30,16 +30,20 @@ TABLE_DDL = {
 }
 
 
-def recreate_table(spark: SparkSession, name: str, kind: str, location: str | None = None,
+def recreate_table(spark: SparkSession, name: str, kind: str, location: str,
                    partitioned_by: list[str] | None = None) -> None:
-    """Drop ``name`` if it exists and create it empty with the DDL of
-    ``kind`` ('transactions', 'currencies' or 'global_metrics')."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Create ``name`` empty with the DDL of ``kind`` ('transactions',
+    'currencies' or 'global_metrics') as an external table at ``location``,
+    replacing an existing external table of that name. Only catalog entries
+    are dropped: data files are never deleted, so ``location`` should be a
+    new folder."""
+    from ledgerline.sinks.layouts import _drop_external
+
+    _drop_external(spark, name)
     ddl = f"CREATE TABLE {name} ({TABLE_DDL[kind]}) USING parquet"
     if partitioned_by:
         ddl += f" PARTITIONED BY ({', '.join(partitioned_by)})"
-    if location:
-        ddl += f" LOCATION '{location}'"
+    ddl += f" LOCATION '{location}'"
     spark.sql(ddl)
 
 

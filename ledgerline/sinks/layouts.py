@@ -9,26 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerline.sinks.store import VersionedTable
+from ledgerline.sinks.store import VersionedTable, new_id
+
+
+def _drop_external(spark, table_name: str) -> None:
+    """Forget an external table's catalog entry (its files stay); refuse to
+    drop a managed table, which would delete its data."""
+    if not spark.catalog.tableExists(table_name):
+        return
+    kind = spark.catalog.getTable(table_name).tableType
+    if str(kind).upper() != "EXTERNAL":
+        raise ValueError(f"{table_name} is a {kind} table; only external tables are re-pointed")
+    spark.sql(f"DROP TABLE {table_name}")
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
                    bucket_cols: list[str], sort_cols: list[str] | None = None,
-                   files_per_bucket: int = 1) -> None:
-    """Replace ``table_name`` (stored at ``path``) with ``df`` hashed into
-    ``buckets`` buckets on ``bucket_cols`` and sorted within each bucket.
-
-    Rows are first shuffled on the bucket columns into ``buckets x
-    files_per_bucket`` partitions. Spark's bucket id is the same Murmur3 hash
-    modulo ``buckets``, so every partition holds rows of exactly one bucket
-    and each task writes one sorted file; raise ``files_per_bucket`` with the
-    data volume to keep files and tasks at a sensible size.
+                   files_per_bucket: int = 1) -> str:
+    """Store ``df`` hashed into ``buckets`` buckets on ``bucket_cols``, sorted
+    within each bucket, as a new version folder under ``path``, and point the
+    catalog table ``table_name`` at it; returns the folder.
+
+    Earlier versions stay where they are (nothing is deleted). Rows are first
+    shuffled on the bucket columns into ``buckets x files_per_bucket``
+    partitions. Spark's bucket id is the same Murmur3 hash modulo
+    ``buckets``, so every partition holds rows of exactly one bucket and each
+    task writes one sorted file; raise ``files_per_bucket`` with the data
+    volume to keep files and tasks at a sensible size.
     """
+    folder = f"{path.rstrip('/')}/version={new_id()}"
     out = df.repartition(buckets * max(1, files_per_bucket), *bucket_cols)
-    w = out.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, *bucket_cols)
+    w = out.write.mode("errorifexists").format("parquet").option("path", folder).bucketBy(buckets, *bucket_cols)
     if sort_cols:
         w = w.sortBy(*sort_cols)
+    _drop_external(df.sparkSession, table_name)
     w.saveAsTable(table_name)
+    return folder
 
 
 def rebuild_sorted_copy(df: DataFrame, target: VersionedTable, columns: list[str],

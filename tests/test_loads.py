@@ -172,6 +172,11 @@ def test_bucketed_layout_is_recorded_in_catalog(spark, workdir):
     assert info["Bucket Columns"] == "[`transaction_dt`, `operation_id`]"
     assert info["Sort Columns"] == "[`transaction_dt`, `operation_id`]"
     assert spark.table("t_bucketed_test").count() == df.count()
+    # Writing again re-points the table at a new folder; the old one stays.
+    first = spark.table("t_bucketed_test").inputFiles()[0]
+    layouts.write_bucketed(df, "t_bucketed_test", os.path.join(workdir, "b"), 4,
+                           ["transaction_dt", "operation_id"], ["transaction_dt", "operation_id"])
+    assert os.path.exists(first.replace("file:", "")) and spark.table("t_bucketed_test").count() == df.count()
 
 
 def test_sorted_copy_is_sorted_within_files_and_replaced_whole(spark, workdir):
@@ -203,8 +208,8 @@ def test_each_bucket_file_holds_one_bucket(spark, workdir):
     from ledgerline.sinks import layouts
 
     df = spark.range(2000).select((F.col("id") % 97).alias("k"), F.col("id"))
-    path = os.path.join(workdir, "b3")
-    layouts.write_bucketed(df, "t_bucket_files", path, 4, ["k"], ["k"], files_per_bucket=3)
+    path = layouts.write_bucketed(df, "t_bucket_files", os.path.join(workdir, "b3"), 4, ["k"], ["k"],
+                                  files_per_bucket=3)
     names = [f for f in os.listdir(path) if f.endswith(".parquet")]
     # file names end in _<bucket id>.c000...; one bucket per writing task
     buckets = {}
