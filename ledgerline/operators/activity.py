@@ -208,3 +208,24 @@ def sender_activity_summary(transactions: DataFrame, quotes: DataFrame) -> DataF
         F.sum("usd_sum").alias("amount_usd"),
         F.sum("unconverted").cast("long").alias("unconverted"),
     )
+
+
+def sender_concentration(transactions: DataFrame) -> DataFrame:
+    """Per day: valid transactions, distinct senders, the busiest sender's
+    transactions and its share of the day.
+
+    A settlement or system account that carries a large part of the traffic
+    shows up here; it is also the key that would skew per-sender work. Counts
+    per (day, sender) are combined map-side, then reduced per day.
+    """
+    counts = (
+        metrics.valid_transactions(transactions)
+        .groupBy(day_of("transaction_dt").alias("date_update"), "account_number_from")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("date_update").agg(
+        F.sum("n").cast("long").alias("transactions"),
+        F.count(F.lit(1)).alias("senders"),
+        F.max("n").alias("top_sender_transactions"),
+        (F.max("n") / F.sum("n")).alias("top_sender_share"),
+    )

@@ -67,3 +67,8 @@ def transaction_type_turnover(spark: SparkSession, root: str) -> DataFrame:
 def sender_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per sender: transactions, active days, currencies, first and last day, dollar turnover."""
     return activity.sender_activity_summary(tables.transfers(spark, root), tables.fx_quotes(spark, root))
+
+
+def sender_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the busiest sender's share of valid transactions."""
+    return activity.sender_concentration(tables.transfers(spark, root))
