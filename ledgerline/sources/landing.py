@@ -125,16 +125,17 @@ def list_folder(spark: SparkSession, root: str, glob: str | None = None,
     )
 
 
-def _object_key(path: F.Column, root: str, arrivals: bool) -> F.Column:
+def object_key_of(path: F.Column, root: str, arrivals: bool) -> F.Column:
     """Key of a file relative to ``root``; under an arrival archive
     (``root/<arrival>/<key>``) the arrival folder is dropped as well."""
-    tail = F.regexp_replace(path, r"^.*?" + _root_tail(root) + "/", "")
+    tail = F.regexp_replace(path, r"^.*?" + root_pattern(root) + "/", "")
     if arrivals:
         tail = F.regexp_replace(tail, r"^[^/]+/", "")
     return tail
 
 
-def _root_tail(root: str) -> str:
+def root_pattern(root: str) -> str:
+    """Regular expression matching ``root`` inside a file URI (scheme dropped)."""
     import re
 
     path = root.rstrip("/")
@@ -231,13 +232,13 @@ def read_landing_csv(
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
     out = df.select(
         *schema.fieldNames(),
-        _object_key(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
+        object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
     )
     if splittable and whole:
         multi = reader(True).csv(whole).select(
             *schema.fieldNames(),
-            _object_key(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
+            object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
         )
         out = out.unionByName(multi)

@@ -143,17 +143,17 @@ def transfer_records_stream(spark: SparkSession, landing_root: str, objects: Dat
     version come from the path; the arrival time comes from the bucket's
     version listing ``objects`` through a stream-static join.
     """
-    from ledgerline.sources.landing import _object_key, _root_tail
+    from ledgerline.sources.landing import object_key_of, root_pattern
 
     stream = stream_loads.landing_stream(
         spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
         landing.TRANSACTION_FILE_PATTERN, with_path=True,
     )
     path = F.col("_path")
-    version = F.regexp_extract(path, _root_tail(landing_root) + r"/([0-9]+)/", 1).cast("long")
+    version = F.regexp_extract(path, root_pattern(landing_root) + r"/([0-9]+)/", 1).cast("long")
     arrivals = objects.select(F.col("version_id").alias("src_version"), F.col("last_modified").alias("landed_at"))
     return (
-        stream.withColumn("src_file", _object_key(path, landing_root, True))
+        stream.withColumn("src_file", object_key_of(path, landing_root, True))
         .withColumn("src_version", version)
         .drop("_path")
         .join(arrivals, "src_version", "left")
