@@ -23,6 +23,9 @@ from ledgerline.sources import landing
 
 log = logging.getLogger(__name__)
 
+# Marks "cursor not read yet" (None already means an empty table).
+_UNREAD = object()
+
 
 def transactions_table(spark: SparkSession, staging_root: str) -> StagingTable:
     return StagingTable(spark, f"{staging_root.rstrip('/')}/transactions",
@@ -35,16 +38,18 @@ def currencies_table(spark: SparkSession, staging_root: str) -> StagingTable:
 
 
 def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
-              use_cursor: bool = True, load_id: str | None = None) -> dict:
+              use_cursor: bool = True, load_id: str | None = None, cursor=_UNREAD) -> dict:
     """Validate ``source`` and append what is new to ``table``.
 
     ``source`` has the table's columns (plus optional ``file_modified``).
     Returns rows read, rejected, not newer than the cursor and appended, the
     cursor before and after, and whether anything was staged. Without
     ``use_cursor`` every accepted row is appended (streaming loads, where
-    each file is processed exactly once).
+    each file is processed exactly once). ``cursor`` passes a cursor the
+    caller already read (once per run).
     """
-    cursor = table.cursor() if use_cursor else None
+    if cursor is _UNREAD:
+        cursor = table.cursor() if use_cursor else None
     time_col = F.col(table.cursor_col)
     checked = validate(source)
     is_rejected = F.col(validation.REASON).isNotNull()
@@ -118,12 +123,13 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
     files are dropped by the cursor anyway.
     """
     table = transactions_table(spark, staging_root)
-    modified_after = table.files_through() if only_new_files else None
+    cursor, files_through = table.cursor_state()
     source = landing.read_landing_csv(
         spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
-        landing.TRANSACTION_FILE_PATTERN, arrivals, modified_after=modified_after, splittable="auto",
+        landing.TRANSACTION_FILE_PATTERN, arrivals, modified_after=files_through if only_new_files else None,
+        splittable="auto",
     ).drop("source_file")
-    return load_rows(source, table, validation.validate_transactions, "staging.transactions")
+    return load_rows(source, table, validation.validate_transactions, "staging.transactions", cursor=cursor)
 
 
 def stage_directly(rows: DataFrame, table: StagingTable) -> int:

@@ -156,14 +156,19 @@ class StagingTable:
         """Rejected rows of committed loads, with their reason."""
         return self._read_outcome(REJECTED, load_ids).drop(OUTCOME)
 
-    def cursor(self):
-        """Latest staged time over committed loads, or None when empty.
+    def cursor_state(self) -> tuple:
+        """(cursor, files_through) in one read of the manifest: the latest
+        staged time over committed loads and the newest landing file they
+        read, each None when nothing is committed. The data is not read."""
+        row = self.commits.read().agg(F.max("cursor_max"), F.max("files_through")).first()
+        return row[0], row[1]
 
-        Read from the manifest (one row per load), not from the data."""
-        return self.commits.read().agg(F.max("cursor_max")).first()[0]
+    def cursor(self):
+        """Latest staged time over committed loads, or None when empty."""
+        return self.cursor_state()[0]
 
     def files_through(self):
-        return self.commits.read().agg(F.max("files_through")).first()[0]
+        return self.cursor_state()[1]
 
     # -- writing -----------------------------------------------------------
     def write_load(self, tagged: DataFrame, load_id: str) -> None:
