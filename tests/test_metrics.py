@@ -144,3 +144,22 @@ def test_plan_scans_facts_once_with_pushdown_and_no_python(spark, data_root):
     assert "transfers.parquet]" not in full  # the rollup is materialised once
     for python_node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
         assert python_node not in full
+
+
+def test_base_country_without_transactions_gives_null_totals_same_counts(spark):
+    tx, q = fx.transactions(spark), fx.quotes(spark)
+    usa = fx.by_key(metrics.global_metrics(tx, q))
+    assert fx.by_key(metrics.global_metrics(tx, q, base_country="usa")) == usa
+    nowhere = fx.by_key(metrics.global_metrics(tx, q, base_country="atlantis"))
+    assert set(nowhere) == set(usa)
+    assert all(v[0] is None for v in nowhere.values())
+    # Without base codes no quote matches, so nothing fans out either.
+    assert sum(v[1] for v in nowhere.values()) == metrics.valid_transactions(tx).count()
+    assert {k: v[3] for k, v in nowhere.items()} == {k: v[3] for k, v in usa.items()}
+
+
+def test_monthly_senders_are_distinct_over_the_month(spark):
+    t1, t2 = fx.ts("2022-10-01 10:00:00"), fx.ts("2022-10-02 10:00:00")
+    rows = [("m1", "7", "1", "840", "usa", "done", "t", 1.0, t1), ("m2", "7", "1", "840", "usa", "done", "t", 2.0, t2)]
+    got = metrics.monthly_metrics(fx.transactions(spark, rows), fx.quotes(spark, [])).collect()
+    assert [(r["cnt_transactions"], r["cnt_accounts_make_transactions"], r["amount_total"]) for r in got] == [(2, 1, 3.0)]
