@@ -8,9 +8,10 @@ Semantics:
   base country ('usa'); base-code amounts are already in the target currency.
 * Quotes join on currency and calendar day and are kept when either side of
   the pair is a base code. Every matching quote yields a joined row, so with
-  K quotes a transaction is counted K times (``rate_match="all"``), the
-  mart's established definition, kept so its history stays comparable. ``rate_match="latest"`` converts each transaction with
-  one quote per day instead: the latest quote into a base code.
+  K quotes a transaction is counted K times (``rate_match="all"``, the
+  mart's established definition, kept so its history stays comparable).
+  ``rate_match="latest"`` converts each transaction with one quote per day
+  instead: the latest quote into a base code.
 * Non-base amounts are multiplied by the quote's rate; without a quote the
   converted amount is NULL and the day's total is NULL, never 0.
 
@@ -19,8 +20,7 @@ per (day, currency, sender) and then per (day, currency); that small rollup
 is materialised (``session.materialize``) because three branches read it
 (the output, the base codes and the quote matching) and Catalyst would
 otherwise prune and recompute it per branch, scanning the facts three times.
-Everything after that works on small aggregates.
-The fan-out of the rate join is applied arithmetically: a group's joined sum
+Everything after that works on small aggregates. The fan-out of the rate join is applied arithmetically: a group's joined sum
 is ``sum(amounts) * sum(rates)`` and its joined count is ``count * K``, so no
 transaction row is ever multiplied by the number of quotes, and a hot
 currency or sender only ever occupies one partial-aggregate row per task.
