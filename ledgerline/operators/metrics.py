@@ -20,10 +20,11 @@ per (day, currency, sender) and then per (day, currency); that small rollup
 is materialised (``session.materialize``) because three branches read it
 (the output, the base codes and the quote matching) and Catalyst would
 otherwise prune and recompute it per branch, scanning the facts three times.
-Everything after that works on small aggregates. The fan-out of the rate join is applied arithmetically: a group's joined sum
-is ``sum(amounts) * sum(rates)`` and its joined count is ``count * K``, so no
-transaction row is ever multiplied by the number of quotes, and a hot
-currency or sender only ever occupies one partial-aggregate row per task.
+Everything after that works on small aggregates. The fan-out of the rate
+join is applied arithmetically: a group's joined sum is ``sum(amounts) *
+sum(rates)`` and its joined count is ``count * K``, so no transaction row is
+ever multiplied by the number of quotes, and a hot currency or sender only
+ever occupies one partial-aggregate row per task.
 """
 
 from __future__ import annotations
