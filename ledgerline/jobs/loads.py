@@ -52,6 +52,11 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         cursor = table.cursor() if use_cursor else None
     time_col = F.col(table.cursor_col)
     checked = validate(source)
+    if landing.MALFORMED in source.columns:
+        # A field that did not parse (read as NULL) rejects an otherwise
+        # accepted row instead of staging a silent NULL.
+        malformed = F.when(F.col(landing.MALFORMED), F.lit("malformed_row"))
+        checked = checked.withColumn(validation.REASON, F.coalesce(F.col(validation.REASON), malformed))
     is_rejected = F.col(validation.REASON).isNotNull()
     newer = F.lit(True) if cursor is None else (time_col > timestamp_ntz(cursor))
     outcome = F.when(is_rejected, F.lit(REJECTED)).when(newer, F.lit(STAGED))

@@ -29,6 +29,12 @@ RATES_FILE_NAME = "currencies_history.csv"
 # to empty text only when the marker is not the empty string.
 _NULL_MARKER = "\u0000"
 
+# Column the CSV parser fills with the raw line when a field cannot be parsed
+# as its declared type or the line has the wrong number of fields; exposed as
+# the boolean MALFORMED.
+_CORRUPT = "_corrupt_record"
+MALFORMED = "_malformed"
+
 # CSV dialect of the landing files: header row, comma separated, text quoted
 # with single quotes (doubled inside), NULL as an unquoted empty field, times
 # with microseconds and no zone.
@@ -189,8 +195,10 @@ def read_landing_csv(
 
     Columns bind by position, as a bulk loader binds them; with
     ``enforce_header=True`` Spark instead checks the header names against the
-    schema and fails on a mismatch. Adds ``source_file`` (object key) and
-    ``file_modified``. The name pattern is applied to ``_metadata.file_name``.
+    schema and fails on a mismatch. Adds ``source_file`` (object key),
+    ``file_modified`` and ``_malformed`` (a field did not parse as its type,
+    or the line had the wrong number of fields; such fields read as NULL).
+    The name pattern is applied to ``_metadata.file_name``.
 
     Quoted fields may hold line breaks, which needs whole-file parsing
     (one task per file). With ``splittable=True`` only the files that
@@ -208,8 +216,11 @@ def read_landing_csv(
 
         after = (modified_after - dt.timedelta(seconds=1)).strftime("%Y-%m-%dT%H:%M:%S")
 
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+
     def reader(multi_line: bool):
-        r = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+        r = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+        r = r.option("columnNameOfCorruptRecord", _CORRUPT)
         r = r.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
         if enforce_header:
             r = r.option("enforceSchema", "false")
@@ -230,18 +241,17 @@ def read_landing_csv(
         df = reader(True).csv(root)
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
-    out = df.select(
-        *schema.fieldNames(),
-        object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
-    )
-    if splittable and whole:
-        multi = reader(True).csv(whole).select(
+    def tagged(frame: DataFrame) -> DataFrame:
+        return frame.select(
             *schema.fieldNames(),
             object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
+            F.col(_CORRUPT).isNotNull().alias(MALFORMED),
         )
-        out = out.unionByName(multi)
+
+    out = tagged(df)
+    if splittable and whole:
+        out = out.unionByName(tagged(reader(True).csv(whole)))
     return out
 
 
@@ -262,14 +272,14 @@ def scan_landing_files(spark: SparkSession, root: str, arrivals: bool = True) ->
         arrivals,
         splittable="auto",
     )
-    return df.drop("file_modified")
+    return df.drop("file_modified", MALFORMED)
 
 
 def scan_rates_files(spark: SparkSession, root: str, arrivals: bool = True) -> DataFrame:
     """Every version of the rates file under ``root``, typed."""
     return read_landing_csv(
         spark, root, schemas.CURRENCIES_SCHEMA, RATES_FILE_NAME, None, arrivals
-    ).drop("file_modified")
+    ).drop("file_modified", MALFORMED)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> DataFrame:

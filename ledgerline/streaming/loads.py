@@ -26,7 +26,9 @@ def landing_stream(spark: SparkSession, landing_root: str, schema: T.StructType,
                    with_path: bool = False) -> DataFrame:
     """Typed rows of files appearing under ``landing_root`` (with ``_path``,
     the file's path, if asked)."""
-    reader = spark.readStream.schema(schema).options(**landing.CSV_OPTIONS)
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    reader = spark.readStream.schema(with_corrupt).options(**landing.CSV_OPTIONS)
+    reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
     reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -34,7 +36,7 @@ def landing_stream(spark: SparkSession, landing_root: str, schema: T.StructType,
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
     extra = [F.col("_metadata.file_path").alias("_path")] if with_path else []
-    return df.select(*schema.fieldNames(), *extra)
+    return df.select(*schema.fieldNames(), F.col("_corrupt_record").isNotNull().alias(landing.MALFORMED), *extra)
 
 
 def batch_load_id(query_name: str, batch_id: int) -> str:

@@ -346,3 +346,20 @@ def test_database_move_keeps_one_copy_per_row_id(spark):
     jdbc.execute(spark, url, [jdbc._move_statement(df, "t_side", "t", "id BIGINT, name VARCHAR(5)")])
     got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "t").collect())
     assert got == [(1, "a"), (1, "a"), (2, None)]
+
+
+def test_unparsable_fields_are_quarantined_not_staged_as_null(spark, workdir):
+    root, staging = os.path.join(workdir, "landing"), os.path.join(workdir, "staging")
+    write(f"{root}/d1/landing/transactions_batch_0.csv", [
+        tx_line("ok", "2026-02-01 10:00:00"),
+        tx_line("nan", "2026-02-01 10:00:00", amount="12,5"),   # one field too many: the time shifts
+        tx_line("txt", "2026-02-01 10:00:00", amount="abc"),    # not a number
+        tx_line("empty", "2026-02-01 10:00:00", amount=""),     # NULL amount: accepted
+    ])
+    report = loads.load_transactions(spark, root, staging)
+    table = loads.transactions_table(spark, staging)
+    assert sorted(r[0] for r in table.read().select("operation_id").collect()) == ["empty", "ok"]
+    # Rules keep their order: the shifted time fails first, as a NULL time.
+    assert sorted((r[0], r[1]) for r in table.quarantine().select("operation_id", "reject_reason").collect()) == [
+        ("nan", "null_transaction_dt"), ("txt", "malformed_row")]
+    assert report["rows_rejected"] == 2
