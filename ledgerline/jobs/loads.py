@@ -135,8 +135,3 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
         splittable="auto",
     ).drop("source_file")
     return load_rows(source, table, validation.validate_transactions, "staging.transactions", cursor=cursor)
-
-
-def stage_directly(rows: DataFrame, table: StagingTable) -> int:
-    """Seed a staging table with already accepted rows as one committed load."""
-    return table.append(rows)

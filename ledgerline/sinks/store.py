@@ -149,9 +149,6 @@ class StagingTable:
         partition filters prune folders before any file is opened."""
         return self._read_outcome(STAGED, load_ids, days).select(*self.schema.fieldNames())
 
-    def read_with_partitions(self, load_ids: list[str] | None = None) -> DataFrame:
-        return self._read_outcome(STAGED, load_ids)
-
     def quarantine(self, load_ids: list[str] | None = None) -> DataFrame:
         """Rejected rows of committed loads, with their reason."""
         return self._read_outcome(REJECTED, load_ids).drop(OUTCOME)

@@ -275,13 +275,6 @@ def scan_landing_files(spark: SparkSession, root: str, arrivals: bool = True) ->
     return df.drop("file_modified", MALFORMED)
 
 
-def scan_rates_files(spark: SparkSession, root: str, arrivals: bool = True) -> DataFrame:
-    """Every version of the rates file under ``root``, typed."""
-    return read_landing_csv(
-        spark, root, schemas.CURRENCIES_SCHEMA, RATES_FILE_NAME, None, arrivals
-    ).drop("file_modified", MALFORMED)
-
-
 def scan_csv_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> DataFrame:
     """Read a CSV file with a header and column types guessed from the data.
 
