@@ -163,3 +163,24 @@ def test_monthly_senders_are_distinct_over_the_month(spark):
     rows = [("m1", "7", "1", "840", "usa", "done", "t", 1.0, t1), ("m2", "7", "1", "840", "usa", "done", "t", 2.0, t2)]
     got = metrics.monthly_metrics(fx.transactions(spark, rows), fx.quotes(spark, [])).collect()
     assert [(r["cnt_transactions"], r["cnt_accounts_make_transactions"], r["amount_total"]) for r in got] == [(2, 1, 3.0)]
+
+
+def test_drift_states(spark):
+    d = dt.date(2022, 10, 1)
+    schema = schemas.MART_SCHEMA
+    target = spark.createDataFrame([
+        (d, "840", 100.0, 4, 1.0, 4),                  # unchanged within 1e-9 relative
+        (d, "978", None, 2, 1.0, 2),                   # NULL against a number: changed
+        (d, None, 5.0, 1, 1.0, 1), (d, None, 5.0, 1, 1.0, 1),  # repeated NULL key, both changed
+        (dt.date(2022, 9, 1), "999", 1.0, 1, 1.0, 1),  # no source row: stale
+    ], schema)
+    source = spark.createDataFrame([
+        (d, "840", 100.0 * (1 + 1e-12), 4, 1.0, 4),
+        (d, "978", 3.0, 2, 1.0, 2),
+        (d, None, 5.0, 2, 2.0, 1),
+        (d, "036", 7.0, 1, 1.0, 1),                    # new
+    ], schema)
+    got = sorted(((r["currency_from"], r["state"]) for r in upsert.mart_drift_report(source, target).collect()),
+                 key=str)
+    assert got == sorted([("840", "unchanged"), ("978", "changed"), (None, "changed"), (None, "changed"),
+                          ("999", "stale"), ("036", "new")], key=str)
