@@ -32,3 +32,13 @@ def test_country_counts_add_up_to_valid_rows(spark, data_root):
     valid = metrics.valid_transactions(tables.transfers(spark, root))
     expected = {r[0]: r[1] for r in valid.groupBy(F.to_date("transaction_dt")).count().collect()}
     assert dict(per_day) == expected
+
+
+def test_lag_profile_covers_every_accepted_row(spark, data_root):
+    from ledgerline.operators import validation
+    from ledgerline.plans import quality
+
+    root = f"{data_root}/odd"
+    prof = quality.arrival_lag_profile(spark, root).agg(F.sum("rows"), F.sum("redelivered_rows")).first()
+    accepted = validation.accepted_transactions(tables.transfers(spark, root)).count()
+    assert prof[0] == accepted and 0 < prof[1] < accepted
