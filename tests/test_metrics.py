@@ -184,3 +184,22 @@ def test_drift_states(spark):
                  key=str)
     assert got == sorted([("840", "unchanged"), ("978", "changed"), (None, "changed"), (None, "changed"),
                           ("999", "stale"), ("036", "new")], key=str)
+
+
+def test_rolling_window_counts_present_days_only(spark):
+    from ledgerline.operators import activity
+
+    d = dt.date
+    mart = spark.createDataFrame([
+        (d(2026, 2, 1), "840", 10.0, 1, 1.0, 1),
+        (d(2026, 2, 3), "840", None, 2, 1.0, 1),   # NULL total ignored, count kept
+        (d(2026, 2, 8), "840", 5.0, 3, 1.0, 1),    # Feb 1 is outside the 7 days ending Feb 8
+        (d(2026, 2, 3), None, 7.0, 4, 1.0, 1),     # NULL currency is its own series
+    ], schemas.MART_SCHEMA)
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in activity.rolling_7day_turnover(mart).collect()}
+    assert got == {
+        (d(2026, 2, 1), "840"): (10.0, 1, 1),
+        (d(2026, 2, 3), "840"): (10.0, 3, 2),
+        (d(2026, 2, 8), "840"): (5.0, 5, 2),
+        (d(2026, 2, 3), None): (7.0, 4, 1),
+    }
