@@ -203,3 +203,24 @@ def test_rolling_window_counts_present_days_only(spark):
         (d(2026, 2, 8), "840"): (5.0, 5, 2),
         (d(2026, 2, 3), None): (7.0, 4, 1),
     }
+
+
+def test_day_over_day_change(spark):
+    from ledgerline.operators import activity
+
+    d = dt.date
+    mart = spark.createDataFrame([
+        (d(2026, 2, 1), "840", 0.0, 1, 1.0, 1),
+        (d(2026, 2, 2), "840", 5.0, 1, 1.0, 1),    # previous total 0: no percentage
+        (d(2026, 2, 3), "840", None, 1, 1.0, 1),   # NULL total: no change
+        (d(2026, 2, 5), "840", 4.0, 1, 1.0, 1),    # previous day missing
+        (d(2026, 2, 6), "840", 2.0, 1, 1.0, 1),
+    ], schemas.MART_SCHEMA)
+    got = {r[0]: (r[3], r[4], r[5]) for r in activity.turnover_day_over_day(mart).collect()}
+    assert got == {
+        d(2026, 2, 1): (None, None, None),
+        d(2026, 2, 2): (0.0, 5.0, None),
+        d(2026, 2, 3): (5.0, None, None),
+        d(2026, 2, 5): (None, None, None),
+        d(2026, 2, 6): (4.0, -2.0, -0.5),
+    }
