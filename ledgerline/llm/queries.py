@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing, url_rules
+from ledgerline.llm import credentials, html_text, mixing, quality, url_rules
+from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
 SITE_RULES = (
@@ -25,3 +26,43 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     mixed = mixing.mix(docs, F.array(docs["source"]), docs["text"])
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and places of the plain kinds, and
+    of all spans with those that only owner-specific values bring in."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = credentials.find_credentials(docs, docs["doc_id"], docs["source"], docs["text"])
+    plain = [k.name for k in credentials.BASE_KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(plain))
+    return found.select(
+        "doc_id",
+        *((F.size("spans") - F.size(F.array_remove(F.col("spans.kind"), k))).cast("long").alias(f"n_{k}") for k in plain),
+        F.sha2(credentials.span_text(base), 256).alias("base_sha256"),
+        credentials.span_text(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of all documents, whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document and whether it passes at 0.7."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = scored_documents(docs, read_table(spark, tables_dir, "labels"))
+    return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn from the labels of documents that are not held out; score all."""
+    rows = stored(quality.with_features(docs, docs["text"]))
+    known = labels.where(~held_out(labels["doc_id"])).select(labels["doc_id"].alias("id"), labels["quality"].alias("label"))
+    return quality.with_scores(rows, quality.fit(rows.join(known, "id")))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
