@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, html_text, mixing, quality, url_rules
+from ledgerline.llm import credentials, html_text, mixing, quality, shingle_join, url_rules
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -66,3 +66,9 @@ def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the component of near-duplicates it belongs to."""
+    docs = read_table(spark, tables_dir, "documents")
+    return shingle_join.similar_documents(docs, docs["text"])
