@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, html_text, mixing, quality, shingle_join, url_rules
+from ledgerline.llm import credentials, html_text, mixing, phrase_index, quality, shingle_join, url_rules
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -72,3 +72,13 @@ def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the component of near-duplicates it belongs to."""
     docs = read_table(spark, tables_dir, "documents")
     return shingle_join.similar_documents(docs, docs["text"])
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of benchmark items."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    found = phrase_index.find_phrases(docs, items)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
+    )
