@@ -198,7 +198,7 @@ def _pass(batches: Iterable[pa.RecordBatch], phrases: Phrases, last: bool, keep_
                 spans.append(_in_characters(data, cuts))
                 if keep_text and last:
                     clean.append(_without(data, cuts) if any_ else texts[row].as_py())
-            columns = {"id": rows.column("id"), "n_words": pa.array(np.diff(found.rows)), "n_hit": pa.array(n_hit, pa.int64()), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
+            columns = {"row": rows.column("row"), "n_words": pa.array(np.diff(found.rows)), "n_hit": pa.array(n_hit, pa.int64()), "hits": pa.array(hits, pa.binary()), "items": pa.array(items, pa.list_(pa.string()))}
             columns["spans"] = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
             columns["text"] = rows.column("text") if not last else pa.array(clean if keep_text else [None] * len(rows), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
@@ -221,16 +221,17 @@ def _without(data: bytes, cuts: list[tuple[int, int]]) -> str:
     return b"".join([*parts, data[at:]]).decode()
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, window: int = 10, keep_text: bool = False, id_column: str = "doc_id", text_column: str = "text",
+def find_phrases(docs: DataFrame, items: DataFrame, window: int = 10, keep_text: bool = False, text_column: str = "text",
                  item_column: str = "item_id", item_text_column: str = "text", pass_characters: int = PASS_CHARACTERS) -> DataFrame:
-    """One row per document: id, n_words, n_hit, items, spans and text.
+    """``docs`` with the columns n_words, n_hit, items and spans, which replace
+    any of these names, and with ``text_column`` cut or without it.
 
     A word is a run of ASCII letters and digits and characters beyond ASCII,
     with A-Z as a-z. A word that lies in any occurrence of a phrase is hit;
     runs of hit words are the ``spans``, in code points. ``items`` has the ids
-    of the items found, as sorted strings. ``text`` is the text without the
-    spans if ``keep_text`` is set, else null. Null texts have no words; rows
-    with a repeated id each get a row.
+    of the items found, as sorted strings. If ``keep_text`` is set, the texts
+    come without the spans. Null texts have no words and stay null; repeated
+    rows stay repeated.
     """
     passes: list[list[tuple[str, str | None]]] = [[]]
     size = 0
@@ -240,10 +241,12 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 10, keep_text:
             size = 0
         passes[-1].append((str(name), text))
         size += len(text or "")
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, n_words long, n_hit long, hits binary, items array<string>, spans array<struct<start:long,end:long>>, text string"
-    out = docs.select(docs[id_column].alias("id"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"), docs[text_column].alias("text"))
+    results = ["n_words", "n_hit", "items", "spans"]
+    kept = [c for c in docs.columns if c not in (text_column, *results)]
+    out = docs.select(F.struct(F.lit(0), *(docs[c] for c in kept)).alias("row"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"), docs[text_column].alias("text"))
+    schema = f"row {out.schema['row'].dataType.simpleString()}, n_words long, n_hit long, hits binary, items array<string>, spans array<struct<start:long,end:long>>, text string"
     for i, block in enumerate(passes):
         phrases, last = phrases_of(block, window), i == len(passes) - 1
-        out = out.select("id", "hits", "items", "text").mapInArrow(lambda batches, phrases=phrases, last=last: _pass(batches, phrases, last, keep_text), schema)
-    return out.select(F.col("id").alias(id_column), "n_words", "n_hit", "items", "spans", "text")
+        out = out.select("row", "hits", "items", "text").mapInArrow(lambda batches, phrases=phrases, last=last: _pass(batches, phrases, last, keep_text), schema)
+    columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c in kept or keep_text and c == text_column]
+    return out.select(*columns, *results)

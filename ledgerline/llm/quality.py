@@ -55,14 +55,14 @@ def text_features(text: str | None) -> list[float]:
     ]
 
 
-def with_features(docs: DataFrame, text: Column, id_column: str = "doc_id") -> DataFrame:
-    """Id and features of every row, from its whole text; null counts as empty."""
+def features(text: str | Column) -> Column:
+    """The features of a text column; null counts as empty."""
 
     @F.pandas_udf("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
+    def measured(texts: pd.Series) -> pd.Series:
         return texts.map(text_features)
 
-    return docs.select(docs[id_column].alias("id"), features(text).alias("features"))
+    return measured(text)
 
 
 @dataclass(frozen=True)
@@ -107,13 +107,13 @@ def fit(labelled: DataFrame, shrink: float = 0.1, ridge: float = 0.01) -> Discri
     return Discriminant(tuple(classes))
 
 
-def with_scores(rows: DataFrame, model: Discriminant | None) -> DataFrame:
-    """Add ``score``, from 0 to 1; 0.5 for all rows if there is no model."""
+def score(features: Column, model: Discriminant | None) -> Column:
+    """Probability of class 1, from 0 to 1; 0.5 if there is no model."""
     if model is None:
-        return rows.withColumn("score", F.lit(0.5))
+        return F.lit(0.5)
 
     @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.stack(features.to_list()))) if len(features) else pd.Series(dtype=float)
+    def scored(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(np.stack(rows.to_list()))) if len(rows) else pd.Series(dtype=float)
 
-    return rows.withColumn("score", score("features"))
+    return scored(features)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, html_text, mixing, phrase_index, quality, shingle_join, url_rules
+from ledgerline.llm import credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -14,6 +14,9 @@ SITE_RULES = (
     ("net/es/", "block"), ("net/fr/", "block"),
 )
 
+#: Documents pass from this quality score on.
+PASSING_SCORE = 0.7
+
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL with its host, path and verdict."""
@@ -52,15 +55,15 @@ def held_out(doc_id: Column) -> Column:
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document and whether it passes at 0.7."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = scored_documents(docs, read_table(spark, tables_dir, "labels"))
-    return scored.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    rows = stored(docs.select("doc_id", quality.features("text").alias("features")))
+    scored = rows.withColumn("score", quality.score(rows["features"], quality_model(rows, read_table(spark, tables_dir, "labels"))))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted"))
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labels of documents that are not held out; score all."""
-    rows = stored(quality.with_features(docs, docs["text"]))
-    known = labels.where(~held_out(labels["doc_id"])).select(labels["doc_id"].alias("id"), labels["quality"].alias("label"))
-    return quality.with_scores(rows, quality.fit(rows.join(known, "id")))
+def quality_model(rows: DataFrame, labels: DataFrame) -> quality.Discriminant | None:
+    """Learn from (doc_id, features) and the labels that are not held out."""
+    known = labels.where(~held_out(labels["doc_id"])).select("doc_id", labels["quality"].alias("label"))
+    return quality.fit(rows.join(known, "doc_id"))
 
 
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +85,9 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans",
     )
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return line_copies.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")

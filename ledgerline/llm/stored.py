@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tables of up to so many narrow rows may be sent to all tasks.
+BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +35,10 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_few(df: DataFrame) -> DataFrame:
+    """Store a table of narrow rows for a join. It is broadcast if it has few
+    rows; beyond that, both sides of the join are shuffled."""
+    rows = stored(df)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
