@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules
+from ledgerline.llm import credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules, vector_links
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     docs = read_table(spark, tables_dir, "documents")
     return line_copies.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its near-duplicates counted and its component."""
+    found = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
