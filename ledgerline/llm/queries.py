@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules, vector_links
+from ledgerline.llm import chat_roles, credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules, vector_links
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its near-duplicates counted and its component."""
     found = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of all conversations with its repaired role, rendered."""
+    return chat_roles.format_chats(read_table(spark, tables_dir, "conversations"))
