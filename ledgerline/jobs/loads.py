@@ -18,15 +18,11 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import timestamp_ntz
 from ledgerline.operators import validation
-from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, new_id, observed
+from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, counting, new_id
 from ledgerline.sources import landing
 
 log = logging.getLogger(__name__)
 
-# Marks "cursor not read yet" (None already means an empty table).
-_UNREAD = object()
-
-
 def transactions_table(spark: SparkSession, staging_root: str) -> StagingTable:
     return StagingTable(spark, f"{staging_root.rstrip('/')}/transactions",
                         schemas.TRANSACTIONS_SCHEMA, schemas.TRANSACTION_CURSOR)
@@ -38,18 +34,20 @@ def currencies_table(spark: SparkSession, staging_root: str) -> StagingTable:
 
 
 def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
-              use_cursor: bool = True, load_id: str | None = None, cursor=_UNREAD) -> dict:
+              use_cursor: bool = True, load_id: str | None = None, files: list | None = None,
+              whole_history: bool = False) -> dict:
     """Validate ``source`` and append what is new to ``table``.
 
-    ``source`` has the table's columns (plus optional ``file_modified``).
+    ``source`` has the table's columns. ``files`` lists the landing files it
+    was read from; the commit records them, so that no later load reads them.
+    With ``whole_history`` the source repeats what earlier versions of it held,
+    and rejected rows that are in quarantine already are not added again.
     Returns rows read, rejected, not newer than the cursor and appended, the
     cursor before and after, and whether anything was staged. Without
     ``use_cursor`` every accepted row is appended (streaming loads, where
-    each file is processed exactly once). ``cursor`` passes a cursor the
-    caller already read (once per run).
+    each file is processed exactly once).
     """
-    if cursor is _UNREAD:
-        cursor = table.cursor() if use_cursor else None
+    cursor = table.cursor() if use_cursor else None
     time_col = F.col(table.cursor_col)
     checked = validate(source)
     if landing.MALFORMED in source.columns:
@@ -59,25 +57,31 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         checked = checked.withColumn(validation.REASON, F.coalesce(F.col(validation.REASON), malformed))
     is_rejected = F.col(validation.REASON).isNotNull()
     newer = F.lit(True) if cursor is None else (time_col > timestamp_ntz(cursor))
-    outcome = F.when(is_rejected, F.lit(REJECTED)).when(newer, F.lit(STAGED))
+    kept = F.lit(True)
+    if whole_history:
+        same = F.xxhash64(*(F.struct(F.col(c)) for c in table.schema.fieldNames()))
+        known = table.quarantine().select(same.alias("_row")).distinct().withColumn("_known", F.lit(True))
+        checked = checked.withColumn("_row", same).join(known, "_row", "left")
+        kept = F.col("_known").isNull()
+    outcome = F.when(is_rejected, F.when(kept, F.lit(REJECTED))).when(newer, F.lit(STAGED))
     tagged = checked.withColumn(OUTCOME, outcome)
-    has_file_time = "file_modified" in source.columns
     obs = Observation(f"load_{table_name.replace('.', '_')}")
     watched = tagged.observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(is_rejected).alias("rows_rejected"),
-        F.count_if(F.col(OUTCOME).isNull()).alias("rows_not_newer"),
+        F.count_if(~is_rejected & F.col(OUTCOME).isNull()).alias("rows_not_newer"),
         F.count_if(F.col(OUTCOME) == STAGED).alias("rows_appended"),
+        F.count_if(F.col(OUTCOME) == REJECTED).alias("rows_quarantined"),
         F.max(F.when(F.col(OUTCOME) == STAGED, time_col)).alias("cursor_max"),
-        (F.max("file_modified") if has_file_time else F.lit(None).cast("timestamp_ntz")).alias("files_through"),
     )
     load_id = load_id or new_id()
-    table.write_load(watched.where(F.col(OUTCOME).isNotNull()), load_id)
-    stats = observed(obs, {"rows_read": 0, "rows_rejected": 0, "rows_not_newer": 0, "rows_appended": 0,
-                           "cursor_max": None, "files_through": None})
-    appended = stats["rows_appended"] or 0
-    if appended or stats["rows_rejected"]:
+    with counting(table.spark):
+        table.write_load(watched.where(F.col(OUTCOME).isNotNull()), load_id)
+    stats = obs.get
+    appended = stats["rows_appended"]
+    committed = appended or stats["rows_quarantined"] or files and stats["rows_read"]
+    if committed:
         table.commit(
             load_id,
             rows_read=stats["rows_read"],
@@ -86,7 +90,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
             rows_appended=appended,
             cursor_before=cursor,
             cursor_max=stats["cursor_max"] if appended else cursor,
-            files_through=stats["files_through"],
+            files=files,
         )
     cursor_after = stats["cursor_max"] if appended and (cursor is None or stats["cursor_max"] > cursor) else cursor
     report = {
@@ -98,23 +102,42 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         "cursor_before": cursor,
         "cursor_after": cursor_after,
         "wrote": appended > 0,
-        "load_id": load_id if (appended or stats["rows_rejected"]) else None,
+        "load_id": load_id if committed else None,
     }
     log.info("load %s", report)
     return report
 
 
+def new_files(table: StagingTable, path: str, glob: str, name_pattern: str | None = None) -> list[tuple]:
+    """Landing files (path, size, time) that no committed load has read. The
+    list is what Spark's reader needs to plan the scan."""
+    files = landing.list_folder(table.spark, path, glob).withColumn("modified_us", F.unix_micros("modified"))
+    if name_pattern:
+        files = files.where(landing.last_segment(F.col("path")).rlike(name_pattern))
+    key = ["path", "size_bytes", "modified_us"]
+    return [tuple(r) for r in files.select(key).join(table.loaded_files(), key, "left_anti").collect()]
+
+
+def _nothing_new(table: StagingTable, table_name: str) -> dict:
+    cursor = table.cursor()
+    return {"table_name": table_name, "rows_read": 0, "rows_rejected": 0, "rows_not_newer": 0, "rows_appended": 0,
+            "cursor_before": cursor, "cursor_after": cursor, "wrote": False, "load_id": None}
+
+
 def load_currencies(spark: SparkSession, rates_file: str, staging_root: str) -> dict:
     """Append quotes from one version of the rates file newer than the cursor.
 
     The rates file holds the whole quote history and is replaced every day,
-    so only its current version is read.
+    so only its current version is read, and only once.
     """
+    table = currencies_table(spark, staging_root)
+    files = new_files(table, rates_file, "*.csv")
+    if not files:
+        return _nothing_new(table, "staging.currencies")
     source = landing.read_landing_csv(
         spark, rates_file, schemas.CURRENCIES_SCHEMA, "*.csv", None, arrivals=False
     ).drop("source_file")
-    return load_rows(source, currencies_table(spark, staging_root),
-                     validation.validate_currencies, "staging.currencies")
+    return load_rows(source, table, validation.validate_currencies, "staging.currencies", files=files, whole_history=True)
 
 
 def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
@@ -122,16 +145,20 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
     """Append transaction rows from every landing transaction file.
 
     Files are selected by name (``transactions_batch_<n>.csv``); the rates
-    file, partial uploads and notes are never parsed. With
-    ``only_new_files`` the listing skips files older than the last committed
-    load's newest file (less one second of slack); rows re-read from older
-    files are dropped by the cursor anyway.
+    file, partial uploads and notes are never parsed. Each commit lists the
+    files it read, and with ``only_new_files`` those are not read again; their
+    times say nothing about what is new, since copies and slow uploads keep
+    older ones.
     """
     table = transactions_table(spark, staging_root)
-    cursor, files_through = table.cursor_state()
+    files = None
+    if only_new_files:
+        files = new_files(table, landing_root, landing.TRANSACTION_FILE_GLOB, landing.TRANSACTION_FILE_PATTERN)
+        if not files:
+            return _nothing_new(table, "staging.transactions")
     source = landing.read_landing_csv(
         spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
-        landing.TRANSACTION_FILE_PATTERN, arrivals, modified_after=files_through if only_new_files else None,
-        splittable="auto",
+        landing.TRANSACTION_FILE_PATTERN, arrivals, splittable="auto",
+        paths=[f[0] for f in files] if files else None,
     ).drop("source_file")
-    return load_rows(source, table, validation.validate_transactions, "staging.transactions", cursor=cursor)
+    return load_rows(source, table, validation.validate_transactions, "staging.transactions", files=files)

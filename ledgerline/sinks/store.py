@@ -27,6 +27,7 @@ Mart layout::
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import time
 import uuid
@@ -42,14 +43,23 @@ STAGED = "staged"
 REJECTED = "rejected"
 
 
-def observed(obs, defaults: dict) -> dict:
-    """Metrics of an Observation after its action. A plan with no input
-    partitions (no files at all) never reports metrics: that means no rows."""
+_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
+_EMPTY_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+@contextlib.contextmanager
+def counting(spark: SparkSession):
+    """Keep the counting step of an Observation in plans that turn out to
+    keep no row; adaptive execution would drop it with the rest of the plan."""
+    before = spark.conf.get(_EXCLUDED_RULES, None)
+    spark.conf.set(_EXCLUDED_RULES, f"{before},{_EMPTY_RULE}" if before else _EMPTY_RULE)
     try:
-        got = obs.get
-    except Exception:
-        got = {}
-    return {k: got.get(k, v) for k, v in defaults.items()}
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_EXCLUDED_RULES)
+        else:
+            spark.conf.set(_EXCLUDED_RULES, before)
 
 
 def new_id() -> str:
@@ -89,6 +99,15 @@ class Manifest:
         df.coalesce(1).write.mode("append").parquet(self.path)
 
 
+# A loaded landing file: a new version under an old path differs in size or time.
+FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("modified_us", T.LongType()),
+    ]
+)
+
 LOAD_COMMIT_SCHEMA = T.StructType(
     [
         T.StructField(LOAD_ID, T.StringType()),
@@ -98,7 +117,7 @@ LOAD_COMMIT_SCHEMA = T.StructType(
         T.StructField("rows_appended", T.LongType()),
         T.StructField("cursor_before", T.TimestampNTZType()),
         T.StructField("cursor_max", T.TimestampNTZType()),
-        T.StructField("files_through", T.TimestampNTZType()),
+        T.StructField("files", T.ArrayType(FILE_SCHEMA)),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -153,19 +172,14 @@ class StagingTable:
         """Rejected rows of committed loads, with their reason."""
         return self._read_outcome(REJECTED, load_ids).drop(OUTCOME)
 
-    def cursor_state(self) -> tuple:
-        """(cursor, files_through) in one read of the manifest: the latest
-        staged time over committed loads and the newest landing file they
-        read, each None when nothing is committed. The data is not read."""
-        row = self.commits.read().agg(F.max("cursor_max"), F.max("files_through")).first()
-        return row[0], row[1]
-
     def cursor(self):
-        """Latest staged time over committed loads, or None when empty."""
-        return self.cursor_state()[0]
+        """Latest staged time over committed loads, or None when empty. The
+        data is not read."""
+        return self.commits.read().agg(F.max("cursor_max")).first()[0]
 
-    def files_through(self):
-        return self.cursor_state()[1]
+    def loaded_files(self) -> DataFrame:
+        """Landing files that committed loads have read."""
+        return self.commits.read().select(F.explode("files").alias("f")).select("f.*")
 
     # -- writing -----------------------------------------------------------
     def write_load(self, tagged: DataFrame, load_id: str) -> None:
@@ -200,8 +214,9 @@ class StagingTable:
             obs, F.count(F.lit(1)).alias("n"), F.max(self.cursor_col).alias("mx")
         )
         tagged = watched.withColumn("reject_reason", F.lit(None).cast("string"))
-        self.write_load(tagged.withColumn(OUTCOME, F.lit(STAGED)), load_id)
-        stats = observed(obs, {"n": 0, "mx": None})
+        with counting(self.spark):
+            self.write_load(tagged.withColumn(OUTCOME, F.lit(STAGED)), load_id)
+        stats = obs.get
         if stats["n"]:
             self.commit(load_id, rows_read=stats["n"], rows_appended=stats["n"], rows_rejected=0,
                         rows_not_newer=0, cursor_max=stats["mx"])
@@ -217,6 +232,8 @@ MART_COMMIT_SCHEMA = T.StructType(
         T.StructField("transaction_loads", T.ArrayType(T.StringType())),
         T.StructField("currency_loads", T.ArrayType(T.StringType())),
         T.StructField("through_batch", T.LongType()),
+        T.StructField("base_country", T.StringType()),
+        T.StructField("rate_match", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
     ]
 )
@@ -264,12 +281,13 @@ class VersionedTable:
         version = new_id()
         obs = Observation(f"publish_{version.replace('-', '_')}")
         watched = df.select(*self.schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("n"))
-        watched.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+        with counting(self.spark):
+            watched.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
         if base_codes is not None:
             base_codes.select("currency_code").coalesce(1).write.mode("errorifexists").parquet(
                 f"{self.path}/_base_codes/version={version}"
             )
-        return version, observed(obs, {"n": 0})["n"]
+        return version, obs.get["n"]
 
     def commit_version(self, version: str, rows: int, **stats) -> None:
         """Make a written version current: one manifest row."""

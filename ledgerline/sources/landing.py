@@ -112,9 +112,9 @@ def changed_files_since(objects: DataFrame, since, until) -> DataFrame:
     )
 
 
-def list_folder(spark: SparkSession, root: str, glob: str | None = None,
-                modified_after: str | None = None) -> DataFrame:
-    """Files under a folder (recursively) as (path, size_bytes, last_modified).
+def list_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Files under a folder (recursively) as (path, size_bytes, last_modified,
+    modified); the last is a point in time, the one before it in session time.
 
     Uses the ``binaryFile`` source with the content column pruned, so only
     file metadata is listed.
@@ -122,12 +122,11 @@ def list_folder(spark: SparkSession, root: str, glob: str | None = None,
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
     return reader.load(root).select(
         F.col("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        F.col("modificationTime").alias("modified"),
     )
 
 
@@ -159,8 +158,7 @@ def _bytes(text: str) -> int:
     return int(t)
 
 
-def _files_with_open_quotes(spark: SparkSession, root: str, glob: str, name_pattern: str | None,
-                            modified_after: str | None) -> list[str]:
+def _files_with_open_quotes(spark: SparkSession, root: str | list[str], glob: str, name_pattern: str | None) -> list[str]:
     """Paths of files in which some line ends inside a quoted field.
 
     In this dialect quotes come in pairs on a line (enclosing quotes and
@@ -169,8 +167,6 @@ def _files_with_open_quotes(spark: SparkSession, root: str, glob: str, name_patt
     plain text, which Spark splits freely; only file paths reach the driver.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
     lines = reader.text(root)
     if name_pattern:
         lines = lines.where(F.col("_metadata.file_name").rlike(name_pattern))
@@ -188,8 +184,8 @@ def read_landing_csv(
     name_pattern: str | None = None,
     arrivals: bool = True,
     enforce_header: bool = False,
-    modified_after=None,
     splittable: bool | str = False,
+    paths: list[str] | None = None,
 ) -> DataFrame:
     """Read every matching CSV file under ``root`` with a fixed schema.
 
@@ -206,16 +202,11 @@ def read_landing_csv(
     parsed line by line, so Spark splits a large file across many tasks.
     ``splittable="auto"`` does that only when some matching file is larger
     than ``spark.sql.files.maxPartitionBytes`` (a metadata-only listing
-    decides), since smaller files gain nothing from splitting.
+    decides), since smaller files gain nothing from splitting. Either way
+    gives the same rows; lines of white space only are none. ``paths`` names
+    the files under ``root`` to read instead of all.
     """
-    after = None
-    if modified_after is not None:
-        # File-listing filter: older files are never opened. Compared in the
-        # session time zone, at one-second resolution, so back off a second.
-        import datetime as dt
-
-        after = (modified_after - dt.timedelta(seconds=1)).strftime("%Y-%m-%dT%H:%M:%S")
-
+    read = paths or root
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
 
     def reader(multi_line: bool):
@@ -224,25 +215,29 @@ def read_landing_csv(
         r = r.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
         if enforce_header:
             r = r.option("enforceSchema", "false")
-        if after:
-            r = r.option("modifiedAfter", after)
         return r
 
     if splittable == "auto":
         split_size = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-        largest = list_folder(spark, root, glob, after).agg(F.max("size_bytes")).first()[0]
+        largest = list_folder(spark, root, glob).agg(F.max("size_bytes")).first()[0]
         splittable = largest is not None and largest > split_size
     if splittable:
-        whole = _files_with_open_quotes(spark, root, glob, name_pattern, after)
-        df = reader(False).csv(root)
+        whole = _files_with_open_quotes(spark, read, glob, name_pattern)
+        df = reader(False).csv(read)
         if whole:
             df = df.where(~F.col("_metadata.file_path").isin(whole))
     else:
-        df = reader(True).csv(root)
+        df = reader(True).csv(read)
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
+
+    # Line-by-line parsing skips lines of white space only; so does this. The
+    # test on the first column keeps a data column in every plan.
+    first = F.trim(F.coalesce(F.col(schema.fieldNames()[0]).cast("string"), F.lit("")))
+    blank = F.coalesce(F.col(_CORRUPT), F.lit("x")).rlike(r"^\s*$") & (first == "")
+
     def tagged(frame: DataFrame) -> DataFrame:
-        return frame.select(
+        return frame.where(~blank).select(
             *schema.fieldNames(),
             object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),

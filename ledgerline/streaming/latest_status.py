@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schemas
 from ledgerline.operators.quality import TRANSFER_COLUMNS, latest_record
-from ledgerline.sinks.store import Manifest, VersionedTable, new_id, observed
+from ledgerline.sinks.store import Manifest, VersionedTable, counting, new_id
 from ledgerline.sources import landing
 from ledgerline.streaming import loads as stream_loads
 
@@ -94,9 +94,10 @@ class LatestRecordTable:
         folder = f"{self.path}/changes/batch={batch_id:012d}-{new_id()}"
         obs = Observation(f"latest_{batch_id}_{new_id().replace('-', '_')}")
         out = changed.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
+        with counting(self.spark):
+            out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
         self.changes.append({"batch_id": batch_id, "folder": folder,
-                             "rows": observed(obs, {"n": 0})["n"],
+                             "rows": obs.get["n"],
                              "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)})
         if len(self._pending()) >= self.compact_every:
             self.compact()

@@ -363,3 +363,82 @@ def test_unparsable_fields_are_quarantined_not_staged_as_null(spark, workdir):
     assert sorted((r[0], r[1]) for r in table.quarantine().select("operation_id", "reject_reason").collect()) == [
         ("nan", "null_transaction_dt"), ("txt", "malformed_row")]
     assert report["rows_rejected"] == 2
+
+
+def test_new_files_count_whatever_their_time_and_the_session_zone(spark, workdir):
+    root, staging = os.path.join(workdir, "landing"), os.path.join(workdir, "staging")
+    write(f"{root}/d1/landing/transactions_batch_0.csv", [tx_line("a", "2026-02-01 10:00:00")])
+    assert loads.load_transactions(spark, root, staging)["rows_appended"] == 1
+    copied = f"{root}/d1/landing/transactions_batch_1.csv"
+    write(copied, [tx_line("b", "2026-02-02 10:00:00")])
+    hour_ago = os.stat(copied).st_mtime - 3600
+    os.utime(copied, (hour_ago, hour_ago))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        report = loads.load_transactions(spark, root, staging)
+        assert (report["rows_read"], report["rows_appended"]) == (1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert loads.load_transactions(spark, root, staging)["rows_read"] == 0
+
+
+def test_late_rows_are_counted_when_none_is_kept(spark, workdir):
+    root, staging = os.path.join(workdir, "landing"), os.path.join(workdir, "staging")
+    loads.transactions_table(spark, staging).append(
+        fx.transactions(spark, [("s", "1", "2", "840", "usa", "done", "t", 1.0, fx.ts("2026-02-05 10:00:00"))]))
+    write(f"{root}/d1/landing/transactions_batch_0.csv", [tx_line(f"l{i}", "2026-02-01 10:00:00") for i in range(5)])
+    report = loads.load_transactions(spark, root, staging)
+    assert (report["rows_read"], report["rows_not_newer"], report["rows_appended"]) == (5, 5, 0)
+
+
+def test_rerun_of_the_daily_job_stores_nothing(spark, workdir):
+    from ledgerline.jobs import daily
+
+    root, staging, mart_path = (os.path.join(workdir, d) for d in ("landing", "staging", "mart"))
+    rates_header = "currency_code,currency_code_with,date_update,currency_code_div"
+    rates = ["978,840,2026-02-01 00:00:00,1.1", "978,840,,1.2"]
+    write(f"{root}/2026-02-02/landing/currencies_history.csv", rates, header=rates_header)
+    write(f"{root}/2026-02-02/landing/transactions_batch_0.csv", [
+        tx_line("a", "2026-02-01 10:00:00"), tx_line("bad", "2026-02-01 10:00:00", code="USDX")])
+
+    def stored():
+        tables = loads.transactions_table(spark, staging), loads.currencies_table(spark, staging)
+        return [len(t.committed_ids()) for t in tables] + [t.quarantine().count() for t in tables] + [mart_table(spark, mart_path).commits.read().count()]
+
+    daily.daily_run(spark, root, staging, mart_path)
+    assert stored() == [1, 1, 1, 1, 1]
+    daily.daily_run(spark, root, staging, mart_path)
+    assert stored() == [1, 1, 1, 1, 1]
+    # The next day's rates file repeats the whole history, its rejected row included.
+    write(f"{root}/2026-02-03/landing/currencies_history.csv", [*rates, "978,840,2026-02-02 00:00:00,1.3"], header=rates_header)
+    daily.daily_run(spark, root, staging, mart_path)
+    table = loads.currencies_table(spark, staging)
+    assert (table.read().count(), table.quarantine().count()) == (2, 1)
+
+
+def test_csv_rows_do_not_depend_on_the_split_size(spark, workdir):
+    root = os.path.join(workdir, "landing")
+    write(f"{root}/d1/landing/transactions_batch_0.csv", [tx_line("a", "2026-02-01 10:00:00"), "   ", "", tx_line("b", "2026-02-01 10:00:00")])
+    write(f"{root}/d1/landing/transactions_batch_1.csv", ["'x\n \ny',1,2,840,usa,done,t,1.0,2026-02-01 10:00:00", "  "])
+    found = []
+    for size in ("16", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = landing.scan_landing_files(spark, root)
+            found.append((sorted(r["operation_id"] for r in rows.collect()), rows.count()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(["a", "b", "x\n \ny"], 3)] * 2
+
+
+def test_incremental_refresh_follows_a_change_of_base_country(spark, workdir):
+    staging, one, two = (os.path.join(workdir, d) for d in ("staging", "one", "two"))
+    loads.transactions_table(spark, staging).append(fx.transactions(spark, [
+        ("a", "1", "2", "840", "usa", "done", "t", 1.0, fx.ts("2026-02-01 10:00:00")),
+        ("b", "1", "2", "978", "germany", "done", "t", 5.0, fx.ts("2026-02-01 10:00:00"))]))
+    refresh_mart(spark, staging, one)
+    refresh_mart_incremental(spark, staging, one, base_country="germany")
+    refresh_mart(spark, staging, two)
+    refresh_mart(spark, staging, two, base_country="germany")
+    rows = [sorted(map(tuple, mart_table(spark, p).read().collect()), key=str) for p in (one, two)]
+    assert rows[0] == rows[1]
