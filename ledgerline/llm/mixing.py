@@ -22,6 +22,8 @@ from ledgerline.llm.stored import stored
 
 WHITE = r"\x20\x09-\x0D"
 BUCKETS = 1024
+#: Documents that may be added one by one to come nearer to a target.
+FILLS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -101,7 +103,8 @@ def mix(docs: DataFrame, sources: Column, text: Column, weights: Sequence[float]
     and target are sums over them. A document without words is not taken. The
     selection depends on the seed, the id and the size alone, so reruns agree,
     and repeated rows are taken alike. A pattern's words miss what the flow
-    asks for by less than its smallest document that is left out.
+    asks for by less than the documents that are left out, or by what remains
+    after the largest that fit have been added.
     """
     spark = docs.sparkSession
     sized = docs.select(docs[id_column].alias("id"), F.array_sort(F.array_distinct(sources)).alias("members"), word_count(text).alias("size"))
@@ -124,7 +127,7 @@ def mix(docs: DataFrame, sources: Column, text: Column, weights: Sequence[float]
     )
     placed = sized.join(F.broadcast(plan), sized["members"].eqNullSafe(plan["pattern"])).drop("pattern")
     last = _selected_up_to(placed.where("part > 0 and size > 0").select("p", "part", "a", "b", "c", "id", "size"))
-    chosen = F.coalesce(F.struct("a", "b", "c", "id") <= F.col("last"), F.lit(False)) | F.coalesce(F.struct("a", "b", "c", "id") == F.col("more"), F.lit(False))
+    chosen = F.coalesce(F.struct("a", "b", "c", "id") <= F.col("last"), F.lit(False)) | F.coalesce(F.array_contains("more", F.struct("a", "b", "c", "id")), F.lit(False))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + chosen.cast("long"))
     return (
         placed.join(F.broadcast(last), "p", "left").withColumn("copies", copies)
@@ -134,7 +137,7 @@ def mix(docs: DataFrame, sources: Column, text: Column, weights: Sequence[float]
 
 def _selected_up_to(docs: DataFrame) -> DataFrame:
     """Per pattern, the last document in seeded order up to which the sizes
-    stay within ``part``, and one later document that best fills the gap.
+    stay within ``part``, and in ``more`` a few later ones that fill the gap.
 
     Sums over 1,024 buckets find the bucket in which the order has to be cut,
     sums within it the bucket inside, and only that one, a millionth of the
@@ -154,7 +157,12 @@ def _selected_up_to(docs: DataFrame) -> DataFrame:
     inside = ends.where("end <= part").groupBy("p").agg(F.max(order).alias("last"), F.max("end").alias("end"))
     low = F.struct(F.col("cut_a").alias("a"), F.col("cut_b").alias("b"), F.lit(-(2**63)).alias("c"), F.lit(None).cast(docs.schema["id"].dataType).alias("id"))
     last = cut.join(inside, "p", "left").select("p", F.coalesce("last", low).alias("last"), (F.col("left") - F.coalesce("end", F.lit(0))).alias("gap"))
-    last = stored(last)
-    fits = whole.join(F.broadcast(last), "p").where((order > F.col("last")) & (F.col("size") <= F.col("gap")))
-    more = fits.groupBy("p").agg(F.max(F.struct("size", order.alias("at"))).alias("x")).select("p", F.col("x.at").alias("more"))
-    return last.join(more, "p", "left").select("p", "last", "more")
+    last = stored(last.withColumn("more", F.filter(F.array("last"), lambda x: F.lit(False))))
+    for _ in range(FILLS):
+        fits = whole.join(F.broadcast(last), "p").where((order > F.col("last")) & (F.col("size") <= F.col("gap")) & ~F.array_contains("more", order))
+        best = fits.groupBy("p").agg(F.max(F.struct("size", order.alias("at"))).alias("x"))
+        last = last.join(best, "p", "left").select(
+            "p", "last", (F.col("gap") - F.coalesce("x.size", F.lit(0))).alias("gap"),
+            F.when(F.col("x").isNull(), F.col("more")).otherwise(F.array_append("more", F.col("x.at"))).alias("more"))
+        last = stored(last)
+    return last
