@@ -313,6 +313,7 @@ def converted_transactions(
         .select("currency_code")
         .distinct()
     )
+    codes = bounded_broadcast(codes)
     q = _flag_codes(quote_days(quotes), codes, "currency_code", "from_base")
     q = _flag_codes(q, codes, "currency_code_with", "to_base")
     matching = q.where(F.col("from_base") | F.col("to_base")).select(

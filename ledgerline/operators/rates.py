@@ -107,24 +107,23 @@ def quote_inverse_consistency(closing: DataFrame) -> DataFrame:
 
     A healthy pair multiplies to about 1; a stale or mistyped quote (a rate
     a million times off, a rate entered the wrong way round) stands out
-    before it reaches the mart. ``closing`` is ``daily_closing_rates``
-    output, one row per pair and day, so the self-join is small.
+    before it reaches the mart. A pair quoted in one direction only has a
+    NULL rate for the other. ``closing`` is ``daily_closing_rates`` output.
     """
-    fwd = closing.alias("f")
-    inv = closing.alias("i")
-    joined = fwd.join(
-        inv,
-        (F.col("f.currency_code") == F.col("i.currency_code_with"))
-        & (F.col("f.currency_code_with") == F.col("i.currency_code"))
-        & (F.col("f.quote_date") == F.col("i.quote_date")),
-    ).where(F.col("f.currency_code") < F.col("f.currency_code_with"))
-    product = F.col("f.closing_rate") * F.col("i.closing_rate")
-    return joined.select(
-        F.col("f.quote_date").alias("quote_date"),
-        F.col("f.currency_code").alias("currency_code"),
-        F.col("f.currency_code_with").alias("currency_code_with"),
-        F.col("f.closing_rate").alias("rate"),
-        F.col("i.closing_rate").alias("inverse_rate"),
+    low, high = F.least("currency_code", "currency_code_with"), F.greatest("currency_code", "currency_code_with")
+    forward = F.col("currency_code") == low
+    pairs = (
+        closing.where(F.col("currency_code") != F.col("currency_code_with"))
+        .groupBy("quote_date", low.alias("a"), high.alias("b"))
+        .agg(F.max(F.when(forward, F.col("closing_rate"))).alias("rate"), F.max(F.when(~forward, F.col("closing_rate"))).alias("inverse_rate"))
+    )
+    product = F.col("rate") * F.col("inverse_rate")
+    return pairs.select(
+        "quote_date",
+        F.col("a").alias("currency_code"),
+        F.col("b").alias("currency_code_with"),
+        "rate",
+        "inverse_rate",
         product.alias("product"),
         F.abs(product - F.lit(1.0)).alias("deviation"),
     )

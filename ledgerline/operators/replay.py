@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.session import materialize
+
 ARRIVAL = "arrival_date"
 
 
@@ -35,11 +38,11 @@ def replay_daily_loads(rows: DataFrame, time_col: str, arrival_col: str = "lande
     """Tag each row with its arrival day, the cursor of that day's run and
     ``skipped`` (time at or before the cursor).
 
-    The per-day cursor table has one row per arrival day; it is left to
-    adaptive execution to broadcast it once its measured size is known.
+    The per-day cursor table has one row per arrival day. It is computed
+    first and broadcast after a check of its size, so the rows stay in place.
     """
     tagged = rows.withColumn(ARRIVAL, F.to_date(arrival_col))
-    cursors = cursor_per_arrival_day(tagged, time_col, arrival_days)
+    cursors = bounded_broadcast(materialize(cursor_per_arrival_day(tagged, time_col, arrival_days)))
     joined = tagged.join(cursors, ARRIVAL, "left")
     skipped = F.coalesce(F.col(time_col) <= F.col("cursor_before"), F.lit(False))
     return joined.withColumn("skipped", skipped)

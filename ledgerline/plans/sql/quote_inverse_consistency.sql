@@ -7,8 +7,10 @@ WITH q AS (
     WHERE currency_code IS NOT NULL AND currency_code_with IS NOT NULL AND date_update IS NOT NULL
 ),
 c AS (SELECT * FROM q WHERE rn = 1)
-SELECT f.quote_date, f.currency_code, f.currency_code_with, f.rate, i.rate AS inverse_rate,
-       f.rate * i.rate AS product, abs(f.rate * i.rate - 1.0) AS deviation
-FROM c f JOIN c i
+SELECT coalesce(f.quote_date, i.quote_date) AS quote_date,
+       coalesce(f.currency_code, i.currency_code_with) AS currency_code,
+       coalesce(f.currency_code_with, i.currency_code) AS currency_code_with,
+       f.rate, i.rate AS inverse_rate, f.rate * i.rate AS product, abs(f.rate * i.rate - 1.0) AS deviation
+FROM (SELECT * FROM c WHERE currency_code < currency_code_with) f
+FULL JOIN (SELECT * FROM c WHERE currency_code > currency_code_with) i
   ON f.currency_code = i.currency_code_with AND f.currency_code_with = i.currency_code AND f.quote_date = i.quote_date
-WHERE f.currency_code < f.currency_code_with

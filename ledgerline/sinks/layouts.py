@@ -7,6 +7,8 @@ min/max statistics of sorted files let time filters skip row groups.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from ledgerline.sinks.store import VersionedTable, new_id
@@ -42,8 +44,11 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
     w = out.write.mode("errorifexists").format("parquet").option("path", folder).bucketBy(buckets, *bucket_cols)
     if sort_cols:
         w = w.sortBy(*sort_cols)
+    # Readers keep the old table until the new one is complete.
+    new_table = f"{table_name}_{uuid.uuid4().hex[:8]}"
+    w.saveAsTable(new_table)
     _drop_external(df.sparkSession, table_name)
-    w.saveAsTable(table_name)
+    df.sparkSession.sql(f"ALTER TABLE {new_table} RENAME TO {table_name}")
     return folder
 
 

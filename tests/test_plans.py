@@ -45,7 +45,7 @@ def test_quote_broadcast_only_below_its_bound(spark, data_root, monkeypatch):
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         small = plan()
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         big = plan()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -57,3 +57,18 @@ def test_quote_broadcast_only_below_its_bound(spark, data_root, monkeypatch):
 def test_top_senders_rank_in_slices_first(spark, data_root):
     plan = formatted(activity.top_senders_per_day(spark, f"{data_root}/sf0.001"))
     assert plan.count("Window (") == 2
+
+
+@pytest.mark.parametrize("plan", [mart.converted_transactions, mart.daily_catch_up, quality.skipped_late_rows, quality.catch_up_runs])
+def test_facts_stay_in_place_for_joins_with_small_tables(spark, data_root, plan):
+    # Only the checked hints can broadcast here, as with tables of any size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for line in text.splitlines():
+        assert not ("Exchange hashpartitioning(arrival_date" in line and "transaction_dt" in line)
+    assert "BroadcastHashJoin" in text
