@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import line_copies, mixing, phrase_index, quality, shingle_join
@@ -17,7 +17,7 @@ from ledgerline.llm.stored import sent_if_few, shared_folder, stored
 from ledgerline.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, text: F.Column, changed: F.Column) -> DataFrame:
+def _with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
     """Set changed texts and their lengths; documents of which nothing is left go."""
     cut = docs.withColumn("changed", changed).withColumn("text", text)
     cut = cut.where(~F.col("changed") | F.col("text").rlike(r"\S"))
