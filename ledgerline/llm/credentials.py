@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.stored import stored
@@ -45,23 +45,20 @@ OWNED_KINDS = (
 )
 
 
-def _spans(text: Column, kind: Kind, number: int) -> Column:
-    """All matches as (start, kind, end, value), counted in code points. The
-    pieces between the matches give their places."""
-    pieces, hits = F.split(text, kind.regex, -1), F.regexp_extract_all(text, F.lit(kind.regex), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+def _matches(text: Column, kind: Kind, number: int) -> Column:
+    """All matches as (kind, n, before, size, value, long_enough): ``before``
+    counts the code points between the last match and this one."""
+    parts = F.arrays_zip(F.split(text, kind.regex, -1).alias("before"), F.regexp_extract_all(text, F.lit(kind.regex), F.lit(0)).alias("hit"))
 
-    def add(state: Column, i: Column) -> Column:
-        hit = F.get(hits, i)
-        start = state["at"] + F.length(F.get(pieces, i))
-        end = start + F.length(hit)
-        value = F.regexp_extract(hit, kind.regex, kind.value) if kind.value else hit
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+    def match(part: Column, n: Column) -> Column:
+        value = F.regexp_extract(part["hit"], kind.regex, kind.value) if kind.value else part["hit"]
+        return F.struct(
+            F.lit(number).alias("kind"), n.alias("n"), F.length(part["before"]).alias("before"), F.length(part["hit"]).alias("size"),
+            F.xxhash64(value).alias("value"), (F.length(value) >= kind.least).alias("long_enough"))
 
-    state = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    found = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), state, add, lambda s: s["found"])
-    return F.when(text.rlike(kind.regex), F.filter(found, lambda s: F.length(s["value"]) >= kind.least)).otherwise(empty)
+    # What follows the last match is a part without one.
+    found = F.filter(F.transform(parts, match), lambda m: m["size"].isNotNull())
+    return F.when(text.rlike(kind.regex), found).otherwise(F.array().cast("array<struct<kind:int,n:int,before:int,size:int,value:bigint,long_enough:boolean>>"))
 
 
 def find_credentials(docs: DataFrame, repository: Column, owner: Column, text: Column, kinds: Sequence[Kind] = BASE_KINDS + OWNED_KINDS,
@@ -75,11 +72,12 @@ def find_credentials(docs: DataFrame, repository: Column, owner: Column, text: C
     """
     whole = F.coalesce(text, F.lit(""))
     scanned = stored(
-        docs.select(docs[id_column].alias("id"), repository.alias("repository"), owner.alias("owner"), F.concat(*(_spans(whole, k, i) for i, k in enumerate(kinds))).alias("spans"))
-        .withColumn("spans", F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"], F.xxhash64(s["value"]).alias("value"))))
+        docs.select(docs[id_column].alias("id"), repository.alias("repository"), owner.alias("owner"), F.concat(*(_matches(whole, k, i) for i, k in enumerate(kinds))).alias("matches"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    hits = scanned.select("row", "repository", "owner", F.explode("spans").alias("s")).select("row", "repository", "owner", "s.*")
+    matches = scanned.select("row", "repository", "owner", F.explode("matches").alias("m")).select("row", "repository", "owner", "m.*")
+    end = F.sum(F.col("before") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("n")).cast("int")
+    hits = matches.withColumn("end", end).where("long_enough").withColumn("start", F.col("end") - F.col("size"))
     owners = hits.select("value", "repository", "owner").distinct().groupBy("value", "owner").agg(F.count("*").alias("n"))
     spread = owners.groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
     live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
