@@ -59,6 +59,12 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     return later(full, full.where("own")).union(later(full.where("own"), full.where("not own"))).distinct()
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """The runs of lines between those at the sorted places ``gone``."""
+    ends = F.arrays_zip(F.concat(F.array(F.lit(-1)), gone).alias("last"), F.concat(gone, F.array(F.size(lines))).alias("next"))
+    return F.flatten(F.transform(ends, lambda e: F.slice(lines, e["last"] + 2, e["next"] - e["last"] - 1)))
+
+
 def drop_repeated_lines(docs: DataFrame, text_column: str = "text", edits: int = 2, min_length: int = 20, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with its texts cut, and the columns n_lines and n_dropped,
     which replace any of these names.
@@ -75,10 +81,10 @@ def drop_repeated_lines(docs: DataFrame, text_column: str = "text", edits: int =
     repeated = lines.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("hash", "first")
     marked = repeated.join(similar_lines(lines, edits).withColumn("close", F.lit(True)), "hash", "full")
     gone = lines.select("place", "hash").join(sent_if_few(marked), "hash").where("close or place > first")
-    gone = sent_if_few(gone.groupBy(F.col("place.id").alias("id")).agg(F.collect_set("place.n").alias("gone")))
+    gone = sent_if_few(gone.groupBy(F.col("place.id").alias("id")).agg(F.array_sort(F.collect_set("place.n")).alias("gone")))
     whole = docs.select(docs[id_column].alias("id"), text.alias("text"), F.struct("*").alias("row"))
     parts = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(parts, lambda line, n: ~F.array_contains("gone", n)), "\n")
+    left = F.array_join(F.get(F.transform(F.array(parts), lambda lines: _without(lines, F.col("gone"))), F.lit(0)), "\n")
     results = {
         text_column: F.when(F.col("gone").isNull(), F.col("text")).otherwise(left),
         "n_lines": F.coalesce(F.size(parts), F.lit(0)).cast("long"),
