@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.functions import day_of
+from ledgerline.functions import day_of, month_of
 from ledgerline.operators import metrics
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.rates import chosen_rate
 from ledgerline.session import materialize
 
@@ -198,18 +199,89 @@ def turnover_by(transactions: DataFrame, quotes: DataFrame, dim: str, with_gross
 def sender_activity_summary(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row per sender: valid transactions, active days, currencies,
     first and last day, dollar turnover and unconverted rows."""
-    rated = _rated_groups(transactions, quotes, ["account_number_from"])
-    return rated.groupBy("account_number_from").agg(
+    per_day = metrics.dollar_amounts(transactions, quotes).groupBy("account_number_from", "date_update", "currency_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("usd").alias("usd"), F.count_if(F.col("usd").isNull()).alias("unconverted")
+    )
+    return per_day.groupBy("account_number_from").agg(
         F.sum("rows").cast("long").alias("transactions"),
         F.count_distinct("date_update").alias("active_days"),
         F.count_distinct("currency_code").alias("currencies"),
         F.min("date_update").alias("first_day"),
         F.max("date_update").alias("last_day"),
-        F.sum("usd_sum").alias("amount_usd"),
+        F.sum("usd").alias("amount_usd"),
         F.sum("unconverted").cast("long").alias("unconverted"),
     )
 
 
+def account_homes(transactions: DataFrame) -> DataFrame:
+    """(account, home): the country on most of the valid transactions that an
+    account sent; the smaller text wins a tie. Accounts without any are left out."""
+    counts = (
+        metrics.valid_transactions(transactions).where(F.col("country").isNotNull())
+        .groupBy(F.col("account_number_from").alias("account"), "country").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("account").agg(F.min(F.struct(-F.col("n"), "country"))["country"].alias("home"))
+
+
+def cross_border_flows(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Money per month between the home countries of senders and recipients.
+
+    Transactions are summed up per month and pair of accounts before the homes
+    are joined, so a busy account brings one row per partner and month.
+    """
+    homes = bounded_broadcast(materialize(account_homes(transactions)))
+    pairs = (
+        metrics.dollar_amounts(transactions, quotes)
+        .groupBy(month_of("date_update").alias("month"), "account_number_from", "account_number_to")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs("usd")).alias("gross"), F.count_if(F.col("usd").isNull()).alias("missing"))
+    )
+    for side in ("from", "to"):
+        own = homes.select(F.col("account").alias(f"account_number_{side}"), F.col("home").alias(f"country_{side}"))
+        pairs = pairs.join(own, f"account_number_{side}", "left")
+    keys = ["month", "country_from", "country_to"]
+    by_sender = pairs.groupBy(*keys, "account_number_from").agg(F.sum("n").alias("n"), F.sum("gross").alias("gross"), F.sum("missing").alias("missing"))
+    return by_sender.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("transactions"),
+        F.count(F.lit(1)).alias("senders"),
+        F.sum("gross").alias("gross_usd"),
+        F.sum("missing").cast("long").alias("unconverted"),
+    )
+
+
+def turnover_change_by_senders(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each week's change in dollar turnover, split by whether senders are new,
+    returned after a break, were kept from the week before or stopped.
+
+    A sender has at most one row per week in its window, however busy it is.
+    Weeks start on Monday; amounts without a rate add nothing.
+    """
+    weeks = (
+        metrics.dollar_amounts(transactions, quotes)
+        .groupBy("account_number_from", F.to_date(F.trunc("date_update", "week")).alias("week"))
+        .agg(F.coalesce(F.sum("usd"), F.lit(0.0)).alias("usd"))
+    )
+    by_sender = Window.partitionBy("account_number_from").orderBy("week")
+    before, after, following = F.lag("week").over(by_sender), F.lead("week").over(by_sender), F.date_add("week", 7)
+    kept = F.col("before") == F.date_sub("week", 7)
+    active = F.struct(
+        F.col("week").alias("week_start"),
+        F.when(F.col("before").isNull(), "new").when(kept, "kept").otherwise("returned").alias("sender_group"),
+        F.when(kept, F.col("usd_before")).otherwise(0.0).alias("prev"),
+        F.col("usd").alias("cur"),
+    )
+    stopped = F.struct(following.alias("week_start"), F.lit("stopped").alias("sender_group"), F.col("usd").alias("prev"), F.lit(0.0).alias("cur"))
+    stops = F.col("after").isNull() | (F.col("after") > following)
+    steps = weeks.withColumns({"before": before, "after": after, "usd_before": F.lag("usd").over(by_sender)})
+    groups = (
+        steps.select(F.explode(F.when(stops, F.array(active, stopped)).otherwise(F.array(active))).alias("s")).select("s.*")
+        .groupBy("week_start", "sender_group")
+        .agg(F.count(F.lit(1)).alias("senders"), F.sum("prev").alias("usd_prev"), F.sum("cur").alias("usd_cur"))
+    )
+    # Four rows per week: the last week with any activity ends the series.
+    last = F.max(F.when(F.col("sender_group") != "stopped", F.col("week_start"))).over(Window.partitionBy())
+    return groups.withColumn("last", last).where("week_start <= last").drop("last").withColumn("usd_change", F.col("usd_cur") - F.col("usd_prev"))
+
+
 def sender_concentration(transactions: DataFrame) -> DataFrame:
     """Per day: valid transactions, distinct senders, the busiest sender's
     transactions and its share of the day.

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import day_of, is_valid_account, month_of, ratio_half_up
+from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.session import materialize
 
 RATE_MATCH_ALL = "all"
@@ -293,6 +294,23 @@ def base_currency_codes(transactions: DataFrame, base_country: str = schemas.BAS
     )
 
 
+def dollar_amounts(transactions: DataFrame, quotes: DataFrame, base_country: str = schemas.BASE_COUNTRY) -> DataFrame:
+    """Valid transactions with their day (``date_update``) and dollar amount
+    (``usd``, NULL without an amount or a rate), each converted once.
+
+    A narrow first pass finds the base codes; they and one rate per currency
+    and day are sent to all tasks after a check of their size, so the
+    transactions stay where they are.
+    """
+    valid = valid_transactions(transactions)
+    in_base = valid.where((F.col("country") == F.lit(base_country)) & F.col("currency_code").isNotNull())
+    codes = bounded_broadcast(materialize(in_base.select("currency_code").distinct()))
+    stats = matching_quote_stats(quotes, codes).select("currency_code", "date_update", "latest_rate")
+    tagged = _flag_codes(valid.withColumn("date_update", day_of("transaction_dt")), codes, "currency_code", "is_base")
+    rated = tagged.join(bounded_broadcast(materialize(stats)), ["currency_code", "date_update"], "left")
+    return rated.withColumn("usd", F.when(F.col("is_base"), F.col("amount")).otherwise(F.col("amount") * F.col("latest_rate")))
+
+
 def converted_transactions(
     transactions: DataFrame,
     quotes: DataFrame,
@@ -305,8 +323,6 @@ def converted_transactions(
     broadcast when the quote table's row count proves them small, otherwise
     the join shuffles on (currency, day) and AQE splits skewed partitions.
     """
-    from ledgerline.operators.joins import bounded_broadcast
-
     valid = valid_transactions(transactions)
     codes = materialize(
         valid.where((F.col("country") == F.lit(base_country)) & F.col("currency_code").isNotNull())

@@ -72,3 +72,13 @@ def sender_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def sender_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the busiest sender's share of valid transactions."""
     return activity.sender_concentration(tables.transfers(spark, root))
+
+
+def cross_border_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly dollar flows between the home countries of senders and recipients."""
+    return activity.cross_border_flows(tables.transfers(spark, root), tables.fx_quotes(spark, root))
+
+
+def turnover_change_by_senders(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly change in dollar turnover by new, returned, kept and stopped senders."""
+    return activity.turnover_change_by_senders(tables.transfers(spark, root), tables.fx_quotes(spark, root))
