@@ -235,3 +235,15 @@ def test_chats_become_legal_and_survive_cuts(spark):
     # Repairs of equal cost may differ where a chat is cut, their cost may not.
     assert {c: len(t) > 0 for c, t in chats(1500).items()} == {c: True for c in whole}
     assert chat_roles.format_chats(turns.limit(0)).count() == 0
+
+
+def test_places_of_many_matches_and_runs_of_kept_lines(spark):
+    rng = random.Random(11)
+    text = "\u00e9 ".join(f"{rng.getrandbits(80):020x}" + " x" * rng.randrange(3) for _ in range(5000))
+    found = credentials.find_credentials(texts(spark, [text]), F.col("doc_id"), F.lit("a"), F.col("text")).first()["spans"]
+    assert [(s["start"], s["end"]) for s in found if s["kind"] == "hex"] == [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
+    lines = [f"{rng.getrandbits(200):050x}" for _ in range(9)]
+    rows = ["\n".join(lines[i] for i in (0, 3, 4, 8)), "\n".join(["", *lines, ""])]
+    got = line_copies.drop_repeated_lines(texts(spark, rows)).orderBy("doc_id").collect()
+    assert got[0]["text"] == rows[0] and got[0]["n_dropped"] == 0
+    assert got[1]["text"] == "\n".join(["", *(lines[i] for i in (1, 2, 5, 6, 7)), ""]) and got[1]["n_dropped"] == 4
