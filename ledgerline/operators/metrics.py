@@ -260,19 +260,15 @@ def monthly_metrics(
     """The mart's measures per calendar month and currency.
 
     Converted amounts and counts are the daily ones summed (the rate join is
-    per day); senders are counted distinctly over the month from the same
-    sender-day rollup, so the facts are still scanned once.
+    per day). Senders are counted distinctly over the month in a second, narrow
+    scan, so that only the table of days by currencies is stored.
     """
-    valid = valid_transactions(transactions)
-    sender_days = materialize(sender_day_rollup(valid, base_country))
-    days = currency_day_rollup(sender_days)
-    codes = base_codes(days)
-    daily = converted_measures(attach_rates(days, codes, matching_quote_stats(quotes, codes)), rate_match)
+    daily = converted_measures(daily_conversion(transactions, quotes, base_country), rate_match)
     month_totals = daily.groupBy(month_of("date_update").alias("month"), "currency_code").agg(
         F.sum("amount_total").alias("amount_total"),
         F.sum("cnt_transactions").alias("cnt_transactions"),
     )
-    month_senders = sender_days.groupBy(month_of("date_update").alias("month"), "currency_code").agg(
+    month_senders = valid_transactions(transactions).groupBy(month_of("transaction_dt").alias("month"), "currency_code").agg(
         F.count_distinct("account_number_from").alias("senders")
     )
     joined = month_totals.join(

@@ -36,12 +36,13 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None,
 
     With ``order_by``, rows are range-partitioned and sorted on those
     columns, so files hold consecutive key ranges and are sorted inside;
-    reading part files in name order yields load order.
+    reading part files in name order yields load order. Without ``files``,
+    small ranges are merged into files of a sensible size.
     """
     out = df
     if order_by:
-        n = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        out = df.repartitionByRange(int(n), *order_by).sortWithinPartitions(*order_by)
+        spread = df.repartitionByRange(files, *order_by) if files else df.repartitionByRange(*order_by)
+        out = spread.sortWithinPartitions(*order_by)
     out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 

@@ -55,8 +55,9 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
 def rebuild_sorted_copy(df: DataFrame, target: VersionedTable, columns: list[str],
                         keys: list[str], partitions: int | None = None) -> str:
     """Publish a new version of ``target``: the chosen columns of ``df``,
-    hash-distributed on ``keys`` and sorted by them within each file. The
+    hash-distributed on ``keys`` and sorted by them within each file. Without
+    ``partitions``, the number of files follows the size of the data. The
     previous copy stays current until the new one is complete."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.select(*columns).repartition(n, *keys).sortWithinPartitions(*keys)
-    return target.publish(out)
+    rows = df.select(*columns)
+    spread = rows.repartition(partitions, *keys) if partitions else rows.hint("rebalance", *keys)
+    return target.publish(spread.sortWithinPartitions(*keys))
