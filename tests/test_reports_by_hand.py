@@ -4,8 +4,11 @@ The records are made up: the golden ones, one of them delivered again a day
 later, and one with a currency code that is too long for staging.
 """
 
+import datetime as dt
+
 import pytest
 
+from ledgerline.operators.activity import turnover_change_by_senders
 from ledgerline.plans import activity, mart, quality, rates
 from tests import fixtures as fx
 
@@ -27,6 +30,10 @@ EXPECTED = {
     activity.sender_activity_summary: [
         ("1", 3, 1, 1, fx.D1, fx.D1, 160.0, 0), ("2", 3, 2, 1, fx.D1, fx.D2, 575.0, 0), ("3", 1, 1, 1, fx.D1, fx.D1, None, 1),
         ("4", 1, 1, 1, fx.D1, fx.D1, None, 1), ("5", 1, 1, 1, fx.D2, fx.D2, 10.0, 0), ("7", 1, 1, 1, fx.D2, fx.D2, 1.0, 0)],
+    activity.turnover_change_by_senders: [(dt.date(2022, 9, 26), "new", 6, 0.0, 746.0, 746.0)],
+    activity.cross_border_flows: [
+        (fx.D1, "usa", "italy", 3, 1, 240.0, 0), (fx.D1, "italy", "usa", 4, 2, 575.0, 1),
+        (fx.D1, "australia", "usa", 1, 1, None, 1), (fx.D1, "usa", "usa", 2, 2, 11.0, 0)],
     activity.sender_concentration: [(fx.D1, 7, 4, 3, 3 / 7), (fx.D2, 3, 3, 1, 1 / 3)],
     # Every matching quote repeats a transaction: 160 x 2 + 500, and 10 + 50 x (1.25 + 1.5) + 1.
     activity.daily_turnover_total: [(fx.D1, 820.0, 10, 3, 1), (fx.D2, 148.5, 4, 3, 0)],
@@ -55,3 +62,16 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("report", EXPECTED, ids=lambda f: f.__name__)
 def test_report(spark, tables, report):
     assert sorted(map(tuple, report(spark, tables).collect()), key=str) == sorted(EXPECTED[report], key=str)
+
+
+def test_senders_are_kept_stop_and_return(spark):
+    def sent(account, day, amount):
+        return ("x", account, "9", "840", "usa", "done", "transfer", amount, fx.ts(f"2022-10-{day} 10:00:00"))
+
+    # Mondays are the 3rd, 10th, 17th and 24th. Nobody is active in the third week.
+    rows = [sent("1", "03", 10.0), sent("1", "09", 5.0), sent("1", "16", 7.0), sent("1", "24", 1.0), sent("2", "04", 4.0)]
+    got = turnover_change_by_senders(fx.transactions(spark, rows), fx.quotes(spark)).collect()
+    day = lambda d: dt.date(2022, 10, d)
+    assert sorted(map(tuple, got)) == [
+        (day(3), "new", 2, 0.0, 19.0, 19.0), (day(10), "kept", 1, 15.0, 7.0, -8.0), (day(10), "stopped", 1, 4.0, 0.0, -4.0),
+        (day(17), "stopped", 1, 7.0, 0.0, -7.0), (day(24), "returned", 1, 0.0, 1.0, 1.0)]
