@@ -1,15 +1,12 @@
-"""Link vectors of high cosine similarity by counting projection collisions.
-
-Unit vectors are projected on a set of random directions. Two vectors collide
-on a direction if one lies in a window centred on the other. Close vectors
-collide on most directions, others on few, so only pairs with enough collisions
-are compared exactly. The width of the windows comes from true pairs: a sample
-of vectors is compared with all others, and the windows are made as wide as
-the wanted share of its links needs.
-
-For the first two directions, the vectors are sorted and cut into blocks. A
-task gets two blocks that lie within a window of each other, so its memory is
-bounded however many vectors crowd in one place.
+"""Link vectors of high cosine similarity by comparing all pairs.
+
+The vectors are dealt into blocks of bounded size, and every two blocks meet in
+one task, so its memory and its share of the pairs are bounded however many
+vectors crowd in one place. A task gets the cosines of many pairs at once as a
+matrix product in single precision. Pairs that this cannot tell from the limit
+are computed again in double precision, so no link is missed.
+
+The work grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
@@ -22,22 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.stored import sent_if_few, stored
+from ledgerline.llm.stored import stored
 
-DIRECTIONS, COLLISIONS, SORTED = 16, 10, 2
-RECALL = 0.995
-#: Vectors whose links set the windows, and the links that takes at least.
-SAMPLE, LEAST_LINKS = 256, 50
 BLOCK_ROWS = 4096
-#: Of the window widths among which the sample chooses.
-STEP = 0.0005
-
-
-def directions(size: int) -> np.ndarray:
-    """Orthogonal unit vectors as far as the dimension allows."""
-    random = np.random.default_rng(size).standard_normal((size, DIRECTIONS))
-    parts = [np.linalg.qr(random[:, at : at + size])[0] for at in range(0, DIRECTIONS, size)]
-    return np.concatenate(parts, axis=1)
+#: Rows of a block whose cosines with another block are held at once.
+TILE_ROWS = 64
 
 
 def _unit(vectors: Iterable) -> np.ndarray:
@@ -46,66 +32,24 @@ def _unit(vectors: Iterable) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def least_windows(gaps: np.ndarray) -> np.ndarray:
-    """For rows of distances on all directions, the narrowest window with
-    which the pair is found: enough collisions, one of them on a sorted direction."""
-    return np.maximum(np.partition(gaps, COLLISIONS - 1, axis=1)[:, COLLISIONS - 1], gaps[:, :SORTED].min(axis=1))
-
-
-def window_width(vectors: DataFrame, size: int, cosine: float) -> float:
-    """Window half-width with which the share ``RECALL`` of the links of a
-    sample is found. Too few links are replaced by random pairs at the limit."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toPandas()
-    ids, queries, axes = sample["id"].to_numpy(), _unit(sample["vector"]), directions(size)
-
-    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = _unit(frame["vector"])
-            a, b = np.nonzero((queries @ rows.T >= cosine) & (ids[:, None] != frame["id"].to_numpy()[None]))
-            for at in range(0, len(a), 1 << 16):
-                least = least_windows(np.abs((queries[a[at : at + (1 << 16)]] - rows[b[at : at + (1 << 16)]]) @ axes))
-                steps, counts = np.unique(np.ceil(least / STEP).astype(np.int64), return_counts=True)
-                yield pd.DataFrame({"step": steps, "n": counts})
-
-    steps = vectors.select("id", "vector").mapInPandas(found, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toPandas().sort_values("step")
-    total = steps["n"].sum()
-    if total >= LEAST_LINKS:
-        return float(steps["step"][steps["n"].cumsum() >= RECALL * total].iloc[0]) * STEP
-    random = np.random.default_rng(1)
-    one, other = _unit(random.standard_normal((4096, size))), random.standard_normal((4096, size))
-    other -= (other * one).sum(axis=1, keepdims=True) * one
-    lengths = np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
-    other = cosine * one + np.sqrt(1 - cosine**2) * other / lengths
-    return float(np.quantile(least_windows(np.abs((one - other) @ axes)), RECALL))
-
-
-def _found_pairs(left: pd.DataFrame, right: pd.DataFrame, same: bool, direction: int, width: float, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links between two blocks, as row numbers. Both are sorted along the
-    direction. A pair that collides on an earlier sorted direction belongs there."""
-    places = [np.stack([np.frombuffer(p, np.float32) for p in side["places"]]).T.copy() for side in (left, right)]
-    units = [_unit(side["vector"]) for side in (left, right)]
-    for at in range(0, len(left), 64):
-        own = places[0][:, at : at + 64]
-        low = np.searchsorted(places[1][direction], own[direction, 0] - 2 * width)
-        high = np.searchsorted(places[1][direction], own[direction, -1] + 2 * width)
-        if low == high:
-            continue
-        count = np.zeros((own.shape[1], high - low), np.uint8)
-        for k in range(DIRECTIONS):
-            hit = np.abs(places[1][k, None, low:high] - own[k, :, None]) <= np.float32(width)
-            count += hit
-            if k < direction:
-                earlier = hit if k == 0 else earlier | hit
-            elif k == direction:
-                open_ = hit & ~earlier if direction else hit
-        a, b = np.nonzero(open_ & (count >= COLLISIONS))
-        a, b = a + at, b + low
+def _found_pairs(left: np.ndarray, right: np.ndarray, same: bool, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between two blocks of unit vectors, as row numbers."""
+    rough = left.astype(np.float32), right.astype(np.float32).T
+    error = (left.shape[1] + 4) * 2.0**-23  # twice what rounding can add up to
+    for at in range(0, len(left), TILE_ROWS):
+        start = at if same else 0
+        cosines = rough[0][at : at + TILE_ROWS] @ rough[1][:, start:]
+        near = np.flatnonzero(cosines >= np.float32(cosine - error))
+        a, b = np.divmod(near, cosines.shape[1])
+        sure = cosines.ravel()[near] > np.float32(cosine + error)
+        a, b = a + at, b + start
         if same:
-            a, b = a[a < b], b[a < b]
-        for cut in range(0, len(a), 1 << 16):
-            x, y = a[cut : cut + (1 << 16)], b[cut : cut + (1 << 16)]
-            close = np.einsum("ij,ij->i", units[0][x], units[1][y]) >= cosine
-            yield x[close], y[close]
+            a, b, sure = a[a < b], b[a < b], sure[a < b]
+        unsure = np.flatnonzero(~sure)
+        for cut in range(0, len(unsure), 1 << 14):
+            some = unsure[cut : cut + (1 << 14)]
+            sure[some] = np.einsum("ij,ij->i", left[a[some]], right[b[some]]) >= cosine
+        yield a[sure], b[sure]
 
 
 def _unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -139,7 +83,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     single = stored(rows.select("id", "vector").join(equal, "id").withColumn("size", F.size("vector")))
     counts, links = [], []
     for size, n in sorted(single.groupBy("size").count().collect()):
-        found = _links(single.where(F.col("size") == size), size, n, cosine, block_rows)
+        found = _links(single.where(F.col("size") == size), n, cosine, block_rows)
         counts.append(found.groupBy("id").agg(F.sum("links").alias("links")))
         links.append(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     found = single.select("code", "id", "copies")
@@ -155,52 +99,26 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _links(vectors: DataFrame, size: int, n: int, cosine: float, block_rows: int) -> DataFrame:
+def _links(vectors: DataFrame, n: int, cosine: float, block_rows: int) -> DataFrame:
     """(id, links, least) for each task's linked vectors: how many others they
     link with, and the smallest id that the task's links reach."""
-    spark = vectors.sparkSession
-    width, axes = window_width(vectors, size, cosine), directions(size)
     blocks = -(-n // block_rows)
-
-    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            places = (_unit(frame["vector"]) @ axes).astype(np.float32)
-            yield frame.assign(places=[p.tobytes() for p in places], **{f"p{k}": places[:, k] for k in range(SORTED)})
-
-    schema = f"id long, vector {vectors.schema['vector'].dataType.simpleString()}, copies long, places binary, " + ", ".join(f"p{k} float" for k in range(SORTED))
-    rows = stored(vectors.select("id", "vector", "copies").mapInPandas(placed, schema))
-    shares = [i / blocks for i in range(1, blocks)]
-    tasks = None
-    for k in range(SORTED):
-        cuts = np.array(rows.agg(F.percentile_approx(f"p{k}", shares, 100_000)).first()[0] if shares else [], dtype=np.float32)
-        lows, highs = np.concatenate([[-np.inf], cuts]), np.concatenate([cuts, [np.inf]])
-        meetings = []
-        for i in range(len(lows)):
-            for j in range(i, int(np.searchsorted(lows, highs[i] + 2 * width, side="right"))):
-                meetings += [(i, i, j, False)] + [(j, i, j, True)] * (i != j)
-
-        def block(places, cuts=cuts):
-            @F.pandas_udf("int")
-            def numbered(p: pd.Series) -> pd.Series:
-                return pd.Series(np.searchsorted(cuts, p.to_numpy(np.float32), side="right"))
-
-            return numbered(places)
-
-        reach = sent_if_few(spark.createDataFrame(meetings, "block int, one int, two int, second boolean"))
-        part = rows.withColumn("block", block(F.col(f"p{k}"))).join(reach, "block").withColumn("direction", F.lit(k))
-        tasks = part if tasks is None else tasks.union(part)
+    rows = vectors.select("id", "vector", "copies", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tasks = met.select("id", "vector", "copies", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), (F.col("block") > F.col("other")).alias("second"))
 
     def linked(frame: pd.DataFrame) -> pd.DataFrame:
-        direction, same = int(frame["direction"].iloc[0]), frame["one"].iloc[0] == frame["two"].iloc[0]
-        frame = frame.sort_values(["second", f"p{direction}", "id"], ignore_index=True)
+        same = frame["one"].iloc[0] == frame["two"].iloc[0]
+        frame = frame.sort_values(["second", "id"], ignore_index=True)
         cut = 0 if same else int((~frame["second"]).sum())
-        left, right = (frame, frame) if same else (frame[:cut], frame[cut:])
+        units = _unit(frame["vector"])
+        left, right = (units, units) if same else (units[:cut], units[cut:])
         ids, copies = frame["id"].to_numpy(), frame["copies"].to_numpy()
         by_id = np.argsort(ids)
         rank = np.empty_like(by_id)
         rank[by_id] = np.arange(len(ids))
         links, labels = np.zeros(len(frame), np.int64), np.arange(len(frame))
-        for a, b in _found_pairs(left, right, same, direction, width, cosine) if len(left) and len(right) else ():
+        for a, b in _found_pairs(left, right, same, cosine) if len(left) and len(right) else ():
             b = b + cut
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
@@ -208,4 +126,4 @@ def _links(vectors: DataFrame, size: int, n: int, cosine: float, block_rows: int
         hit = links > 0
         return pd.DataFrame({"id": ids[hit], "links": links[hit], "least": ids[by_id[labels[rank[hit]]]]})
 
-    return stored(tasks.drop("block").groupBy("direction", "one", "two").applyInPandas(linked, "id long, links long, least long"))
+    return stored(tasks.groupBy("one", "two").applyInPandas(linked, "id long, links long, least long"))

@@ -26,6 +26,22 @@ def test_links_match_all_pairs(spark):
     assert link_vectors(df.limit(0)).count() == 0
 
 
+def test_loose_pairs_are_found_beside_a_tight_group(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    tight = unit(unit(rng.standard_normal((1, 64))) + 0.07 / 8 * rng.standard_normal((300, 64)))
+    one, other = unit(rng.standard_normal((300, 64))), rng.standard_normal((300, 64))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    cosines = np.linspace(0.901, 0.93, 300)[:, None]
+    rows = np.concatenate([tight, one, cosines * one + np.sqrt(1 - cosines**2) * other])
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    links = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    for block_rows in (4096, 200):
+        got = {r["vec_id"]: r for r in link_vectors(df, block_rows=block_rows).collect()}
+        assert [got[i]["n_links"] for i in range(900)] == links.tolist()
+        assert [got[i]["component_id"] for i in range(900)] == [0] * 300 + 2 * list(range(300, 600))
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 55), (7, 7)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
