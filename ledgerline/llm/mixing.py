@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,6 @@ from ledgerline.llm.stored import stored
 
 WHITE = r"\x20\x09-\x0D"
 BUCKETS = 1024
-#: Documents that may be added one by one to come nearer to a target.
-FILLS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -103,8 +102,7 @@ def mix(docs: DataFrame, sources: Column, text: Column, weights: Sequence[float]
     and target are sums over them. A document without words is not taken. The
     selection depends on the seed, the id and the size alone, so reruns agree,
     and repeated rows are taken alike. A pattern's words miss what the flow
-    asks for by less than the documents that are left out, or by what remains
-    after the largest that fit have been added.
+    asks for by less than any document that is left out, with its repeated rows.
     """
     spark = docs.sparkSession
     sized = docs.select(docs[id_column].alias("id"), F.array_sort(F.array_distinct(sources)).alias("members"), word_count(text).alias("size"))
@@ -126,43 +124,52 @@ def mix(docs: DataFrame, sources: Column, text: Column, weights: Sequence[float]
         "pattern array<string>, p int, whole long, part long, source_size long, target double",
     )
     placed = sized.join(F.broadcast(plan), sized["members"].eqNullSafe(plan["pattern"])).drop("pattern")
-    last = _selected_up_to(placed.where("part > 0 and size > 0").select("p", "part", "a", "b", "c", "id", "size"))
-    chosen = F.coalesce(F.struct("a", "b", "c", "id") <= F.col("last"), F.lit(False)) | F.coalesce(F.array_contains("more", F.struct("a", "b", "c", "id")), F.lit(False))
+    taken = _stretches(placed.where("part > 0 and size > 0").select("p", "part", "a", "b", "c", "id", "size"))
+    at = F.struct("a", "b", "c", "id")
+    inside = F.exists("stretches", lambda s: (s["after"].isNull() | (at > s["after"])) & (s["until"].isNull() | (at < s["until"])) & (F.col("size") <= s["most"]))
+    chosen = F.coalesce(inside, F.lit(False))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + chosen.cast("long"))
     return (
-        placed.join(F.broadcast(last), "p", "left").withColumn("copies", copies)
+        placed.join(F.broadcast(taken), "p", "left").withColumn("copies", copies)
         .select(F.col("id").alias(id_column), F.col("members").alias("sources"), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
-def _selected_up_to(docs: DataFrame) -> DataFrame:
-    """Per pattern, the last document in seeded order up to which the sizes
-    stay within ``part``, and in ``more`` a few later ones that fill the gap.
+def _stretches(docs: DataFrame) -> DataFrame:
+    """Per pattern, which documents are taken when each one in seeded order is
+    taken if it still fits into ``part``.
+
+    A stretch of the order ends before the first document that does not fit,
+    and the next one begins after it, with what is left to fill. In a stretch,
+    all documents of at most ``most`` words are taken. As the order is random,
+    the number of stretches grows with the logarithm of the pattern's size.
+    """
+    at = F.struct("a", "b", "c", "id")
+    found = []
+    open_ = stored(docs.groupBy("p").agg(F.first("part").alias("most"), F.min(F.when(F.lit(False), at)).alias("after")))
+    while not found or not open_.isEmpty():
+        later = docs.drop("part").join(F.broadcast(open_), "p").where((F.col("after").isNull() | (at > F.col("after"))) & (F.col("size") <= F.col("most")))
+        ends = stored(_first_over(later.withColumnRenamed("most", "part").drop("after")))
+        found.append(open_.join(F.broadcast(ends), "p", "left").select("p", F.struct("after", "until", "most").alias("stretch")))
+        open_ = ends.where("gap > 0").select("p", F.col("gap").alias("most"), F.col("until").alias("after"))
+    return stored(reduce(DataFrame.union, found).groupBy("p").agg(F.collect_list("stretch").alias("stretches")))
+
+
+def _first_over(docs: DataFrame) -> DataFrame:
+    """Per pattern, the first document in seeded order with which the sizes
+    exceed ``part``, and the gap that those before it leave. A pattern that
+    fits as a whole has no row.
 
     Sums over 1,024 buckets find the bucket in which the order has to be cut,
     sums within it the bucket inside, and only that one, a millionth of the
     pattern, is put in order document by document.
     """
-    whole = docs
-    cut = None
     for level in ("a", "b"):
         sums = docs.groupBy("p", level).agg(F.sum("size").alias("size"), F.first("part").alias("part"))
         ends = sums.withColumn("end", F.sum("size").over(Window.partitionBy("p").orderBy(level)))
         over = ends.where("end > part").groupBy("p").agg(F.min(F.struct(F.col(level).alias("cut"), (F.col("part") - F.col("end") + F.col("size")).alias("left"))).alias("x"))
-        found = stored(over.select("p", F.col("x.cut").alias(f"cut_{level}"), F.col("x.left").alias("left")))
-        docs = docs.join(F.broadcast(found), "p").where(F.col(level) == F.col(f"cut_{level}")).withColumn("part", F.col("left")).drop("left", f"cut_{level}")
-        cut = found if cut is None else cut.drop("left").join(found, "p")
-    order = F.struct("a", "b", "c", "id")
+        docs = docs.join(F.broadcast(over), "p").where(F.col(level) == F.col("x.cut")).withColumn("part", F.col("x.left")).drop("x")
     ends = docs.withColumn("end", F.sum("size").over(Window.partitionBy("p").orderBy("c", "id")))
-    inside = ends.where("end <= part").groupBy("p").agg(F.max(order).alias("last"), F.max("end").alias("end"))
-    low = F.struct(F.col("cut_a").alias("a"), F.col("cut_b").alias("b"), F.lit(-(2**63)).alias("c"), F.lit(None).cast(docs.schema["id"].dataType).alias("id"))
-    last = cut.join(inside, "p", "left").select("p", F.coalesce("last", low).alias("last"), (F.col("left") - F.coalesce("end", F.lit(0))).alias("gap"))
-    last = stored(last.withColumn("more", F.filter(F.array("last"), lambda x: F.lit(False))))
-    for _ in range(FILLS):
-        fits = whole.join(F.broadcast(last), "p").where((order > F.col("last")) & (F.col("size") <= F.col("gap")) & ~F.array_contains("more", order))
-        best = fits.groupBy("p").agg(F.max(F.struct("size", order.alias("at"))).alias("x"))
-        last = last.join(best, "p", "left").select(
-            "p", "last", (F.col("gap") - F.coalesce("x.size", F.lit(0))).alias("gap"),
-            F.when(F.col("x").isNull(), F.col("more")).otherwise(F.array_append("more", F.col("x.at"))).alias("more"))
-        last = stored(last)
-    return last
+    fits = F.col("end") <= F.col("part")
+    return ends.groupBy("p").agg(
+        F.min(F.when(~fits, F.struct("a", "b", "c", "id"))).alias("until"), (F.first("part") - F.coalesce(F.max(F.when(fits, F.col("end"))), F.lit(0))).alias("gap"))

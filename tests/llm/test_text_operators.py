@@ -92,6 +92,15 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0), F.array("source"), F.col("text")).count() == 0
 
 
+def test_a_very_long_document_does_not_keep_others_out(spark):
+    rows = [(0, "a", "w " * 20_000)] + [(i, "a", "w " * (50 + i % 7)) for i in range(1, 501)] + [(i, "b", "w " * 100) for i in range(501, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in range(4):
+        got = [r for r in mixing.mix(docs, F.array("source"), F.col("text"), weights=(1, 3), seed=seed).collect() if r["sources"] == ["a"]]
+        gap = got[0]["target"] - sum(r["taken"] for r in got)
+        assert -1 <= gap < min(r["size"] for r in got if r["copies"] == 0) + 1
+
+
 # -- benchmark phrases ----------------------------------------------------------
 def test_phrases_match_a_plain_search(spark):
     rng = random.Random(5)
