@@ -9,7 +9,6 @@ is at least as dense as the sparsest element of that way is kept as well.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -21,8 +20,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that run on with the text around them; all others are blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
-#: Words in a class, an id or a role that mark such parts of a page.
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
+#: Whole class names, ids and roles that mark such parts of a page, unless these wrap its main text. So do forms.
 SKIPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies copyright disqus footer "
     "masthead menu nav navbar navigation newsletter notice popup promo promoted related reply replies share sharing sidebar "
@@ -38,7 +37,10 @@ class Node:
     name: str
     parent: Node | None
     skipped: bool = False
+    marked: bool = False
     parts: list[Node | str] = field(default_factory=list)
+    own: int = 0
+    held: int = 0
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -64,8 +66,8 @@ class _Tree(HTMLParser):
             self._leave(lambda n: n.name in ends, CONTAINERS - ends)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         page_header = tag == "header" and not self._inside({"article", "main"})
-        skipped = self.at.skipped or tag in SKIPPED or page_header or not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
-        node = Node(tag, self.at, skipped)
+        skipped = self.at.skipped or tag in SKIPPED or page_header
+        node = Node(tag, self.at, skipped, tag == "form" or not SKIPPED_WORDS.isdisjoint(named.split()))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -96,13 +98,31 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
 
+def _skip_marked(nodes: list[Node]) -> None:
+    """Skip the marked elements, except those around the page's first article
+    or main element or, on a page without one, around most of its text."""
+    for node in reversed(nodes):
+        if not node.skipped:
+            node.own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+            node.held += node.own
+            if node.parent is not None:
+                node.parent.held += node.held
+    at = next((n for n in nodes if n.name in ("article", "main") and not n.skipped), None)
+    around = set()
+    while at is not None:
+        around.add(at)
+        at = at.parent
+    for node in nodes:
+        wraps = node in around if around else 2 * node.held > nodes[0].held
+        node.skipped |= (node.parent is not None and node.parent.skipped) or (node.marked and not wraps)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fill in the counts and densities; ``nodes`` has parents before children."""
     for node in reversed(nodes):
         if node.skipped:
             continue
-        own = sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
-        node.chars += own
+        node.chars += node.own
         if node.name == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent is not None:
@@ -154,6 +174,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_marked(tree.nodes)
     _measure(tree.nodes)
     best = top = max(tree.nodes, key=lambda n: n.density_sum)  # the outermost of equals
     way = [best]

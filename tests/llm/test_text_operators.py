@@ -218,6 +218,10 @@ def test_base_spans_and_owner_specific_values(spark):
     ("<nav><a href=x>menu</a></nav><article><h1>T&amp;t</h1><p>one\n two <b>th</b>ree<p>x<br>y</article><footer>f</footer>", "T&t one two three x y"),
     ("<body><div class='sidebar'>side</div><div><p>Long text of the page, with words.</p><p>More.</p></div><div id=comments><p>no</p></div>", "Long text of the page, with words. More."),
     ("<article><p>a</p><section><p>b b b b b b b</p><p>c c c c c c c</p></section><script>x</script><form>y</form></article>", "a b b b b b b b c c c c c c c"),
+    ("<article class='post category-social'><p>Text of the post.</p></article>", "Text of the post."),
+    ("<div class='no-sidebar has-banner'><p>Text of the page.</p><div class='x banner'>b</div></div>", "Text of the page."),
+    ("<form><div><p>Text of the page.</p><p>More of it.</p></div><div class=ad>b</div></form>", "Text of the page. More of it."),
+    ("<div class=widget><main><p>Text.</p></main></div><div id=comments><article><p>A longer comment.</p></article></div>", "Text."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
