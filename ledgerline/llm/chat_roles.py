@@ -73,7 +73,7 @@ def repaired(roles: list[int], enter: int = START, leave: int | None = None) ->
     return out[::-1]
 
 
-def _crossings(sums: list[tuple[int, int, list[list[int]]]]) -> dict[tuple[int, int], tuple[int, int, bool]]:
+def _crossings(sums: list[tuple[tuple[bool, int], int, list[list[int]]]]) -> dict[tuple[tuple[bool, int], int], tuple[int, int, bool]]:
     """For each part of a chat that is cut: the roles before it and at its end,
     and whether it is the chat's last."""
     fixed = {}
@@ -99,28 +99,29 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
     ChatML. ``repair`` tells what was done: ``role``, ``join``, ``empty``,
     joined by ``+``, or nothing. Turns count in the order of their number
     (null last), then of role and text; repeated rows are turns of their own. A null
-    text is empty. Chats may end with any role. Ids are integers.
+    text is empty. Chats may end with any role. Ids are integers; turns without
+    one form a chat of their own.
     """
-    rows = turns.select(turns[id_column].alias("chat"), turns[turn_column].alias("turn"), turns[role_column].alias("role"), F.coalesce(turns[text_column], F.lit("")).alias("text"))
+    rows = turns.select(turns[id_column].isNotNull().alias("known"), F.coalesce(turns[id_column], F.lit(0)).alias("chat"), turns[turn_column].alias("turn"), turns[role_column].alias("role"), F.coalesce(turns[text_column], F.lit("")).alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.length("text") + 100), F.lit(0))).first()[0]
-    order = [F.col("chat"), F.col("turn").asc_nulls_last(), F.col("role").desc_nulls_last(), F.col("text")]
+    order = [F.col("known"), F.col("chat"), F.col("turn").asc_nulls_last(), F.col("role").desc_nulls_last(), F.col("text")]
     placed = rows.repartitionByRange(1 + size // part_characters, *order).sortWithinPartitions(*order)
     placed = stored(placed.withColumn("part", F.spark_partition_id()).withColumn("n", F.monotonically_increasing_id()))
-    ends = placed.groupBy("chat").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("chat")
+    ends = placed.groupBy("known", "chat").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("known", "chat")
 
     def summed(frame: pd.DataFrame) -> pd.DataFrame:
         roles = [role_number(r) for r in frame.sort_values("n")["role"]]
         ways = [least_costs(roles, [0 if s == t else NEVER for s in STATES])[0] for t in STATES]
-        return pd.DataFrame({"chat": frame["chat"].iloc[:1], "part": frame["part"].iloc[:1], "ways": [ways]})
+        return pd.DataFrame({"known": frame["known"].iloc[:1], "chat": frame["chat"].iloc[:1], "part": frame["part"].iloc[:1], "ways": [ways]})
 
-    cut = placed.select("chat", "part", "n", "role").join(ends, "chat").groupBy("chat", "part").applyInPandas(summed, "chat long, part int, ways array<array<long>>")
-    fixed = _crossings([(r["chat"], r["part"], r["ways"]) for r in cut.collect()])
+    cut = placed.select("known", "chat", "part", "n", "role").join(ends, ["known", "chat"]).groupBy("known", "chat", "part").applyInPandas(summed, "known boolean, chat long, part int, ways array<array<long>>")
+    fixed = _crossings([((r["known"], r["chat"]), r["part"], r["ways"]) for r in cut.collect()])
 
     def rendered(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("n", ignore_index=True)
         part, out = int(frame["part"].iloc[0]), []
-        for chat, group in frame.groupby("chat", sort=False):
-            enter, leave, last = fixed.get((int(chat), part), (START, None, True))
+        for (known, chat), group in frame.groupby(["known", "chat"], sort=False):
+            enter, leave, last = fixed.get(((bool(known), int(chat)), part), (START, None, True))
             marked = [role_number(r) for r in group["role"]]
             before = enter
             for role, now, text in zip(marked, repaired(marked, enter, leave), group["text"]):
@@ -135,8 +136,8 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
             if last:
                 out[-1] = (*out[-1][:2], out[-1][2] + "<|im_end|>\n")
         result = pd.DataFrame(out, columns=["role", "repair", "rendered"])
-        return pd.concat([frame[["chat", "turn", "n"]], result], axis=1)
+        return pd.concat([frame[["known", "chat", "turn", "n"]], result], axis=1)
 
     kind = turns.schema[turn_column].dataType.simpleString()
-    done = placed.groupBy("part").applyInPandas(rendered, f"chat long, turn {kind}, n long, role string, repair string, rendered string")
-    return done.select(F.col("chat").alias(id_column), F.col("turn").alias(turn_column), F.col("n").alias("place"), "role", "repair", "rendered")
+    done = placed.groupBy("part").applyInPandas(rendered, f"known boolean, chat long, turn {kind}, n long, role string, repair string, rendered string")
+    return done.select(F.when(F.col("known"), F.col("chat")).alias(id_column), F.col("turn").alias(turn_column), F.col("n").alias("place"), "role", "repair", "rendered")

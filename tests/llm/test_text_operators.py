@@ -250,6 +250,15 @@ def test_chats_become_legal_and_survive_cuts(spark):
     assert chat_roles.format_chats(turns.limit(0)).count() == 0
 
 
+def test_turns_without_a_chat_id_form_a_chat(spark):
+    rows = [(None, 1, "user", "a"), (None, 2, "assistant", "b"), (0, 1, "user", "c"), (2**53 + 1, 1, "user", "d")]  # made up for the test
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for most in (10**6, 150):
+        got = chat_roles.format_chats(turns, part_characters=most).orderBy("place").collect()
+        assert [(r["conv_id"], r["turn"], r["role"]) for r in got] == [r[:3] for r in rows]
+        assert "".join(r["rendered"] for r in got[:2]) == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n"
+
+
 def test_places_of_many_matches_and_runs_of_kept_lines(spark):
     rng = random.Random(11)
     text = "\u00e9 ".join(f"{rng.getrandbits(80):020x}" + " x" * rng.randrange(3) for _ in range(5000))
