@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat_roles, credentials, html_text, line_copies, mixing, phrase_index, quality, shingle_join, url_rules, vector_links
+from ledgerline.llm import chat_roles, collocations, credentials, html_text, line_copies, mixing, passage_copies, phrase_index, quality, shingle_join, url_rules, vector_links
 from ledgerline.llm.stored import stored
 from ledgerline.sources.tables import read_table
 
@@ -102,3 +102,15 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every turn of all conversations with its repaired role, rendered."""
     return chat_roles.format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words or more
+    that repeat earlier ones."""
+    cut = passage_copies.cut_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
