@@ -27,8 +27,9 @@ def _with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose quality score does not pass. Without labels of
     both kinds, all stay."""
-    rows = docs.select("doc_id", quality.features("text").alias("features"))
-    model = quality_model(stored(rows), read_table(spark, tables_dir, "labels"))
+    labels = read_table(spark, tables_dir, "labels")
+    labelled = docs.join(sent_if_few(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = quality_model(stored(labelled.select("doc_id", quality.features("text").alias("features"))), labels)
     return docs if model is None else docs.where(quality.score(quality.features("text"), model) >= PASSING_SCORE)
 
 
@@ -39,10 +40,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that share an id, one stays. Documents without an id go, since no
+    later stage could tell them apart."""
     found = shingle_join.similar_documents(docs, docs["text"])
     copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(sent_if_few(copies), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id IS NOT NULL").join(sent_if_few(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = sent_if_few(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
