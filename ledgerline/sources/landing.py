@@ -37,13 +37,15 @@ MALFORMED = "_malformed"
 
 # CSV dialect of the landing files: header row, comma separated, text quoted
 # with single quotes (doubled inside), NULL as an unquoted empty field, times
-# with microseconds and no zone.
+# with microseconds and no zone. Lines end in a line feed, with or without a
+# carriage return before it.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": "'",
     "escape": "'",
     "multiLine": "true",
+    "lineSep": "\n",
     "nullValue": _NULL_MARKER,
     "mode": "PERMISSIVE",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -203,8 +205,9 @@ def read_landing_csv(
     ``splittable="auto"`` does that only when some matching file is larger
     than ``spark.sql.files.maxPartitionBytes`` (a metadata-only listing
     decides), since smaller files gain nothing from splitting. Either way
-    gives the same rows; lines of white space only are none. ``paths`` names
-    the files under ``root`` to read instead of all.
+    gives the same rows, whatever mix of line ends a file has; lines of white
+    space only are none. ``paths`` names the files under ``root`` to read
+    instead of all.
     """
     read = paths or root
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
@@ -231,17 +234,28 @@ def read_landing_csv(
     if name_pattern:
         df = df.where(F.col("_metadata.file_name").rlike(name_pattern))
 
+    # Lines that end in a carriage return as well fail in their last field. The
+    # parser reports them without it, so that they can be parsed once more.
+    once_more = dict(CSV_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt.fields)
+    again = F.when(F.col(_CORRUPT).isNotNull(), F.from_csv(F.col(_CORRUPT), ddl, once_more))
+    last = schema.fields[-1]
+
+    def field(f: T.StructField) -> F.Column:
+        own = F.regexp_replace(f.name, r"\r$", "") if f is last and isinstance(f.dataType, T.StringType) else F.col(f.name)
+        return F.when(F.col("_again").isNotNull(), F.col("_again")[f.name]).otherwise(own).alias(f.name)
+
     # Line-by-line parsing skips lines of white space only; so does this. The
     # test on the first column keeps a data column in every plan.
-    first = F.trim(F.coalesce(F.col(schema.fieldNames()[0]).cast("string"), F.lit("")))
+    first = F.trim(F.coalesce(F.regexp_replace(F.col(schema.fieldNames()[0]).cast("string"), r"\r$", ""), F.lit("")))
     blank = F.coalesce(F.col(_CORRUPT), F.lit("x")).rlike(r"^\s*$") & (first == "")
 
     def tagged(frame: DataFrame) -> DataFrame:
-        return frame.where(~blank).select(
-            *schema.fieldNames(),
+        return frame.where(~blank).withColumn("_again", again).select(
+            *(field(f) for f in schema.fields),
             object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
-            F.col(_CORRUPT).isNotNull().alias(MALFORMED),
+            F.coalesce(F.col("_again")[_CORRUPT], F.when(F.col("_again").isNull(), F.col(_CORRUPT))).isNotNull().alias(MALFORMED),
         )
 
     out = tagged(df)
@@ -270,8 +284,14 @@ def scan_landing_files(spark: SparkSession, root: str, arrivals: bool = True) ->
     return df.drop("file_modified", MALFORMED)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0) -> DataFrame:
-    """Read a CSV file with a header and column types guessed from the data.
+def _guessing_reader(spark: SparkSession, sample_ratio: float, glob: str, **options: str):
+    opts = dict(CSV_OPTIONS, nullValue="", inferSchema="true", samplingRatio=str(sample_ratio), preferDate="false",
+                timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]", recursiveFileLookup="true", pathGlobFilter=glob)
+    return spark.read.options(**(opts | options))
+
+
+def scan_csv_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0, glob: str = "*") -> DataFrame:
+    """Read CSV files with a header and column types guessed from the data.
 
     This is how a loader without a declared schema sees a file: codes such as
     '036' become the integer 36, and a column whose values all parse as
@@ -279,13 +299,11 @@ def scan_csv_inferred(spark: SparkSession, path: str, sample_ratio: float = 1.0)
     use the declared schemas instead. Inference costs an extra pass over the
     data (``sample_ratio`` bounds it).
     """
-    opts = dict(CSV_OPTIONS)
-    opts["nullValue"] = ""
-    return (
-        spark.read.options(**opts)
-        .option("inferSchema", "true")
-        .option("samplingRatio", str(sample_ratio))
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("preferDate", "false")
-        .csv(path)
-    )
+    schema = guess_csv_schema(spark, path, sample_ratio, glob)
+    return _guessing_reader(spark, sample_ratio, glob, inferSchema="false").schema(schema).csv(path)
+
+
+def guess_csv_schema(spark: SparkSession, path: str, sample_ratio: float = 1.0, glob: str = "*") -> T.StructType:
+    """Headers of CSV files and the types that their values suggest. White
+    space after a value, such as a carriage return, says nothing about it."""
+    return _guessing_reader(spark, sample_ratio, glob, ignoreTrailingWhiteSpace="true").csv(path).schema
