@@ -9,6 +9,8 @@ is at least as dense as the sparsest element of that way is kept as well.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -21,12 +23,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
 SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
-#: Whole class names, ids and roles that mark such parts of a page, unless these wrap its main text. So do forms.
+#: Words in class names, ids and roles that mark such parts of a page, unless these wrap its main text. So do forms.
 SKIPPED_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies copyright disqus footer "
-    "masthead menu nav navbar navigation newsletter notice popup promo promoted related reply replies share sharing sidebar "
-    "social sponsored subscribe widget".split()
+    "banner breadcrumb breadcrumbs copyright footer masthead menu nav navbar navigation newsletter notice popup promo promoted "
+    "related share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Words that mark what is never main text, however long it is.
+NEVER_WORDS = frozenset("ad ads advert advertisement adverts comment comments cookie cookies disqus replies reply".split())
+#: Names with these words tell about a page or post: ``no-sidebar``, ``category-social``, ``comments-open``.
+TELLING_WORDS = frozenset("category closed has is no not open tag with without".split())
+#: Elements that are nested deeper belong to the last one above.
+DEPTH = 512
 #: An opening tag ends an open element of these names, up to the nearest container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("html body div section article main ul ol dl table blockquote td th".split())
@@ -36,6 +43,7 @@ CONTAINERS = frozenset("html body div section article main ul ol dl table blockq
 class Node:
     name: str
     parent: Node | None
+    depth: int = 0
     skipped: bool = False
     marked: bool = False
     parts: list[Node | str] = field(default_factory=list)
@@ -56,46 +64,52 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.nodes = [self.root]
+        self.open: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if x]>`` are comments to a browser."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
-            self._leave(lambda n: n.name == "head", CONTAINERS)
+            self._leave({"head"}, CONTAINERS)
             return
         ends = CLOSES.get(tag, frozenset()) if tag in INLINE or tag in CLOSES else {"p"}
         if ends and tag not in VOID:
-            self._leave(lambda n: n.name in ends, CONTAINERS - ends)
+            self._leave(ends, CONTAINERS - ends)
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        page_header = tag == "header" and not self._inside({"article", "main"})
-        skipped = self.at.skipped or tag in SKIPPED or page_header
-        node = Node(tag, self.at, skipped, tag == "form" or not SKIPPED_WORDS.isdisjoint(named.split()))
+        parts = [set(re.split("[^a-z0-9]+", name)) for name in named.split()]
+        marks = set().union(*(p for p in parts if TELLING_WORDS.isdisjoint(p)))
+        page_header = tag == "header" and not self.open["article"] and not self.open["main"]
+        skipped = self.at.skipped or tag in SKIPPED or page_header or not NEVER_WORDS.isdisjoint(marks)
+        node = Node(tag, self.at, self.at.depth + 1, skipped, tag == "form" or not SKIPPED_WORDS.isdisjoint(marks))
         self.at.parts.append(node)
         self.nodes.append(node)
-        if tag not in VOID:
+        if tag not in VOID and node.depth < DEPTH:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
-            self._leave(lambda n: n.name == tag, CONTAINERS - {tag} if tag in INLINE or tag == "p" else frozenset())
+            self._leave({tag}, CONTAINERS - {tag} if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
-    def _inside(self, names: set[str]) -> bool:
-        node = self.at
-        while node is not None and node.name not in names:
-            node = node.parent
-        return node is not None
-
-    def _leave(self, wanted, stops: frozenset[str] | set[str]) -> None:
+    def _leave(self, wanted: frozenset[str] | set[str], stops: frozenset[str] | set[str]) -> None:
         """Close the nearest open element that is wanted, with all inside it."""
+        if not any(self.open[name] for name in wanted):
+            return
         node = self.at
-        while node.parent is not None and not wanted(node) and node.name not in stops:
+        while node.parent is not None and node.name not in wanted and node.name not in stops:
             node = node.parent
-        if node.parent is not None and wanted(node):
-            self.at = node.parent
+        if node.parent is not None and node.name in wanted:
+            while self.at is not node.parent:
+                self.open[self.at.name] -= 1
+                self.at = self.at.parent
 
 
 def _skip_marked(nodes: list[Node]) -> None:
