@@ -9,12 +9,12 @@ the cheapest repairs.
 The table is sorted by chat and turn and cut into parts of bounded size. A
 chat that runs over several parts is summed up by the least cost from each role
 to each other within every part, which is enough to fix the roles at the cuts.
+Of equally cheap repairs, the one whose roles come first when compared from the
+last turn backwards is taken, so that cuts change nothing.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,22 +73,33 @@ def repaired(roles: list[int], enter: int = START, leave: int | None = None) ->
     return out[::-1]
 
 
-def _crossings(sums: list[tuple[tuple[bool, int], int, list[list[int]]]]) -> dict[tuple[tuple[bool, int], int], tuple[int, int, bool]]:
-    """For each part of a chat that is cut: the roles before it and at its end,
-    and whether it is the chat's last."""
-    fixed = {}
-    for chat, rows in itertools.groupby(sorted(sums, key=lambda r: r[:2]), key=lambda r: r[0]):
-        rows = list(rows)
-        costs, back = [0 if s == START else NEVER for s in STATES], []
-        for _, _, ways in rows:
-            best = [min(STATES, key=lambda s: costs[s] + ways[s][t]) for t in STATES]
-            costs = [costs[s] + ways[s][t] for t, s in enumerate(best)]
-            back.append(best)
-        at = min(STATES, key=costs.__getitem__)
-        for (_, part, _), best in zip(reversed(rows), reversed(back)):
-            fixed[chat, part] = (best[at], at, part == rows[-1][1])
-            at = best[at]
-    return fixed
+def _summary(roles: list[int]) -> list[list[list[int]]]:
+    """For each role before and at the end of a part: the least cost, and the
+    place of its roles among those from other roles before, compared from the
+    end."""
+    costs = [least_costs(roles, [0 if s == t else NEVER for s in STATES])[0] for t in STATES]
+    ranks = [[0] * len(STATES) for _ in STATES]
+    for t in STATES:
+        paths = [(repaired(roles, s, t)[::-1], s) for s in STATES]
+        for rank, (_, s) in enumerate(sorted(paths)):
+            ranks[s][t] = rank
+    return [[[c, r] for c, r in zip(*pair)] for pair in zip(costs, ranks)]
+
+
+def _crossings(parts: pd.DataFrame) -> pd.DataFrame:
+    """For each part of one chat that is cut: the roles before it and at its
+    end, and whether it is the chat's last."""
+    parts = parts.sort_values("part", ignore_index=True)
+    costs, back = [0 if s == START else NEVER for s in STATES], []
+    for ways in parts["ways"]:
+        best = [min(STATES, key=lambda s: (costs[s] + ways[s][t][0], ways[s][t][1])) for t in STATES]
+        costs = [costs[s] + ways[s][t][0] for t, s in enumerate(best)]
+        back.append(best)
+    at, fixed = min(STATES, key=costs.__getitem__), []
+    for best in reversed(back):
+        fixed.append((best[at], at, not fixed))
+        at = best[at]
+    return parts[["known", "chat", "part"]].join(pd.DataFrame(fixed[::-1], columns=["enter", "leave", "last"]))
 
 
 def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text",
@@ -99,10 +110,11 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
     ChatML. ``repair`` tells what was done: ``role``, ``join``, ``empty``,
     joined by ``+``, or nothing. Turns count in the order of their number
     (null last), then of role and text; repeated rows are turns of their own. A null
-    text is empty. Chats may end with any role. Ids are integers; turns without
+    text is empty, and marks like ``<|im_end|>`` in a text get a backslash before
+    each bar, so that no text can end its turn or open another. Chats may end with any role. Ids are integers; turns without
     one form a chat of their own.
     """
-    rows = turns.select(turns[id_column].isNotNull().alias("known"), F.coalesce(turns[id_column], F.lit(0)).alias("chat"), turns[turn_column].alias("turn"), turns[role_column].alias("role"), F.coalesce(turns[text_column], F.lit("")).alias("text"))
+    rows = turns.select(turns[id_column].isNotNull().alias("known"), F.coalesce(turns[id_column], F.lit(0)).alias("chat"), turns[turn_column].alias("turn"), turns[role_column].alias("role"), F.regexp_replace(F.coalesce(turns[text_column], F.lit("")), r"<\|([^|<>\s]*)\|>", r"<\\|$1\\|>").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.length("text") + 100), F.lit(0))).first()[0]
     order = [F.col("known"), F.col("chat"), F.col("turn").asc_nulls_last(), F.col("role").desc_nulls_last(), F.col("text")]
     placed = rows.repartitionByRange(1 + size // part_characters, *order).sortWithinPartitions(*order)
@@ -110,18 +122,18 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
     ends = placed.groupBy("known", "chat").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("known", "chat")
 
     def summed(frame: pd.DataFrame) -> pd.DataFrame:
-        roles = [role_number(r) for r in frame.sort_values("n")["role"]]
-        ways = [least_costs(roles, [0 if s == t else NEVER for s in STATES])[0] for t in STATES]
+        ways = _summary([role_number(r) for r in frame.sort_values("n")["role"]])
         return pd.DataFrame({"known": frame["known"].iloc[:1], "chat": frame["chat"].iloc[:1], "part": frame["part"].iloc[:1], "ways": [ways]})
 
-    cut = placed.select("known", "chat", "part", "n", "role").join(ends, ["known", "chat"]).groupBy("known", "chat", "part").applyInPandas(summed, "known boolean, chat long, part int, ways array<array<long>>")
-    fixed = _crossings([((r["known"], r["chat"]), r["part"], r["ways"]) for r in cut.collect()])
+    cut = placed.select("known", "chat", "part", "n", "role").join(ends, ["known", "chat"]).groupBy("known", "chat", "part").applyInPandas(summed, "known boolean, chat long, part int, ways array<array<array<long>>>")
+    fixed = cut.groupBy("known", "chat").applyInPandas(_crossings, "known boolean, chat long, part int, enter int, leave int, last boolean")
 
-    def rendered(frame: pd.DataFrame) -> pd.DataFrame:
+    def rendered(frame: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("n", ignore_index=True)
-        part, out = int(frame["part"].iloc[0]), []
+        ends_of = {(bool(r.known), int(r.chat)): (int(r.enter), int(r.leave), bool(r.last)) for r in cuts.itertuples()}
+        out = []
         for (known, chat), group in frame.groupby(["known", "chat"], sort=False):
-            enter, leave, last = fixed.get(((bool(known), int(chat)), part), (START, None, True))
+            enter, leave, last = ends_of.get((bool(known), int(chat)), (START, None, True))
             marked = [role_number(r) for r in group["role"]]
             before = enter
             for role, now, text in zip(marked, repaired(marked, enter, leave), group["text"]):
@@ -139,5 +151,5 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id", turn_column: str
         return pd.concat([frame[["known", "chat", "turn", "n"]], result], axis=1)
 
     kind = turns.schema[turn_column].dataType.simpleString()
-    done = placed.groupBy("part").applyInPandas(rendered, f"known boolean, chat long, turn {kind}, n long, role string, repair string, rendered string")
+    done = placed.groupBy("part").cogroup(fixed.groupBy("part")).applyInPandas(rendered, f"known boolean, chat long, turn {kind}, n long, role string, repair string, rendered string")
     return done.select(F.when(F.col("known"), F.col("chat")).alias(id_column), F.col("turn").alias(turn_column), F.col("n").alias("place"), "role", "repair", "rendered")
