@@ -2,9 +2,10 @@
 
 Every run of 20 words is a window. Its minimiser is the smallest hash of any 6
 neighbouring words in it, so equal windows have the same one, and neighbouring
-windows mostly share it. Such neighbours travel as one packed string, 64 bits a
+windows mostly share it. Such neighbours travel as one packed string, 48 bits a
 window, to the task of their minimiser, which sorts all windows and tells from
-each run of equals which ones start later than the first.
+each run of equals which ones start later than the first. Different windows of
+one minimiser are taken for equal with a chance of 2**-48.
 
 Copies within one batch of documents are settled before that, so that a passage
 of a third of all documents reaches its task a few times only. Minimisers that
@@ -33,8 +34,8 @@ GROUP_WINDOWS = 2_000_000
 FREQUENT = 50_000
 #: Longest run of windows in one packed string.
 MOST_WINDOWS = 1000
-#: Tables of up to so many passages may be sent to all tasks.
-BROADCAST_PASSAGES = 2_000_000
+#: Bytes of a window's hash that are sent.
+PRINT_BYTES = 6
 _PLACE = np.int64((1 << 40) - 1)
 
 
@@ -138,8 +139,9 @@ def _packed(batches: Iterable[pa.RecordBatch], length: int, key_words: int, freq
                 if repeated:
                     packed = pa.nulls(len(starts), pa.binary())
                 else:
-                    offsets = np.append(starts, len(own)).astype(np.int32) * np.int32(8)
-                    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(prints[chosen])])
+                    offsets = np.append(starts, len(own)).astype(np.int32) * np.int32(PRINT_BYTES)
+                    sent = prints[chosen].view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES].tobytes()
+                    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(sent)])
                 texts_of = own[starts]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -163,7 +165,10 @@ def _repeated(table: pa.Table) -> pa.Table:
     sizes = table["n"].to_numpy()
     run = np.repeat(np.arange(len(sizes)), sizes)
     first = place.to_numpy()[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    prints = np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint64)
+    sent = np.zeros((len(run), 8), np.uint8)
+    sent[:, :PRINT_BYTES] = np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint8).reshape(-1, PRINT_BYTES)
+    # The minimiser tells windows apart as well.
+    prints = sent.view(np.uint64)[:, 0] ^ words.mixed(table["key"].to_numpy().view(np.uint64))[run]
     later = _later(prints, (_ranks(ids)[run] << 40) + (first & _PLACE))
     run, first = run[later], first[later]
     starts = _cut_runs(run, first)
@@ -233,9 +238,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 20, key_words: int = KE
     groups = packed.withColumn("task", F.pmod("key", F.lit(1 + total // group_windows))).groupBy("task")
     found = groups.applyInArrow(lambda table: _repeated(table.drop(["task"])), f"id {kind}, place long, n int")
     first = F.struct(F.col("place").bitwiseAND(int(_PLACE)).alias("first"), "n")
-    passages = stored(found.groupBy("id", F.shiftright("place", 40).alias("variant")).agg(F.collect_list(first).alias("removed")))
-    if passages.agg(F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()[0] <= BROADCAST_PASSAGES:
-        passages = F.broadcast(passages)
+    passages = found.groupBy("id", F.shiftright("place", 40).alias("variant")).agg(F.collect_list(first).alias("removed"))
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,text:string>")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:

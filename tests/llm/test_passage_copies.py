@@ -30,7 +30,6 @@ def plain_cut(rows, length):
 def test_cuts_match_a_plain_version(spark, monkeypatch, frequent, most, group):
     monkeypatch.setattr(passage_copies, "FREQUENT", frequent)
     monkeypatch.setattr(passage_copies, "MOST_WINDOWS", most)
-    monkeypatch.setattr(passage_copies, "BROADCAST_PASSAGES", frequent)
     rng = random.Random(4)
     word = lambda: rng.choice(["a", "A", "é", "the", f"w{rng.randrange(60)}"])
     text = lambda n: "".join(word() + rng.choice([" ", "\n", "\t ", "\x0b"]) for _ in range(n))
