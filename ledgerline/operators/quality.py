@@ -201,3 +201,12 @@ def arrival_lag_profile(transfers: DataFrame) -> DataFrame:
             .cast("long").alias("redelivered_rows"),
         )
     )
+
+
+def repeated_keys(clustered: DataFrame) -> DataFrame:
+    """Operations staged more than once for the same time, with their rows.
+
+    On a table that is bucketed by these two columns, every bucket is counted
+    where it lies, without a shuffle.
+    """
+    return clustered.groupBy("transaction_dt", "operation_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

@@ -25,7 +25,16 @@ def _drop_external(spark, table_name: str) -> None:
     spark.sql(f"DROP TABLE {table_name}")
 
 
-def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
+def bucket_count(rows: int, rows_per_bucket: int = 4_000_000, least: int = 16) -> int:
+    """Buckets for a table of so many rows. Always a power of two times
+    ``least``, so that tables of different sizes still join bucket by bucket."""
+    buckets = least
+    while buckets * rows_per_bucket < rows:
+        buckets *= 2
+    return buckets
+
+
+def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int | None,
                    bucket_cols: list[str], sort_cols: list[str] | None = None,
                    files_per_bucket: int = 1) -> str:
     """Store ``df`` hashed into ``buckets`` buckets on ``bucket_cols``, sorted
@@ -36,9 +45,10 @@ def write_bucketed(df: DataFrame, table_name: str, path: str, buckets: int,
     shuffled on the bucket columns into ``buckets x files_per_bucket``
     partitions. Spark's bucket id is the same Murmur3 hash modulo
     ``buckets``, so every partition holds rows of exactly one bucket and each
-    task writes one sorted file; raise ``files_per_bucket`` with the data
-    volume to keep files and tasks at a sensible size.
+    task writes one sorted file. Without ``buckets``, their number follows the
+    rows, which are counted first; ``files_per_bucket`` splits them further.
     """
+    buckets = buckets or bucket_count(df.count())
     folder = f"{path.rstrip('/')}/version={new_id()}"
     out = df.repartition(buckets * max(1, files_per_bucket), *bucket_cols)
     w = out.write.mode("errorifexists").format("parquet").option("path", folder).bucketBy(buckets, *bucket_cols)
