@@ -8,6 +8,7 @@ rule list is.
 
 from __future__ import annotations
 
+import functools
 import re
 import string
 from collections.abc import Iterable
@@ -61,6 +62,14 @@ SPAM_PATTERNS = (
 )
 
 
+def read_rules(table: DataFrame) -> list[UrlRule]:
+    """Rules from rows of (text, verdict, site), such as a filter list kept as
+    a file. ``site`` tells site rules from patterns; rows with a null are left
+    out. The list is held by the driver and sent to all tasks."""
+    rows = table.select("text", "verdict", "site").dropna().distinct().collect()
+    return [site_rule(r["text"], r["verdict"]) if r["site"] else pattern_rule(r["text"], r["verdict"]) for r in rows]
+
+
 def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """One row per input row: id, host, path, rule, verdict and pattern.
 
@@ -110,10 +119,16 @@ def _index(rules: list[UrlRule], counts: dict[str, int]) -> dict[str, list]:
     return index
 
 
+@functools.lru_cache(maxsize=None)
+def _compiled(regex: str) -> re.Pattern:
+    """Each rule that a worker comes to use is compiled there once."""
+    return re.compile(regex, re.DOTALL)
+
+
 def _judge(text: str, index: dict[str, list]) -> tuple[str | None, str, str | None]:
     words = {"", *TOKEN.findall(text.translate(LOWER))}
     candidates = sorted((x for w in words for x in index.get(w, ())), key=lambda x: x[0])
     for _, r in candidates:
-        if re.match(r.regex, text, re.DOTALL):
+        if _compiled(r.regex).match(text):
             return (r.text, r.verdict, None) if r.site else (None, r.verdict, r.text)
     return None, "allow", None
