@@ -29,6 +29,10 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, workdir):
     assert all(kept["lines"][i] == clean[i] for i in clean) and kept["lines"][201] == passage
     assert 200 not in kept["near duplicates"] and set(clean) <= set(kept["near duplicates"])
     assert passage[:-1] not in kept["decontamination"][201] and all(kept["decontamination"][i] == clean[i] for i in clean)
+    twice = docs.where("doc_id = 0 OR doc_id = 200")
+    both = docs.unionByName(twice).unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long")))
+    ids = [r[0] for r in dict(corpus_pipeline.STAGES)["near duplicates"](spark, both, workdir).select("doc_id").collect()]
+    assert ids.count(0) == 1 and None not in ids and len(ids) == len(set(ids))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, workdir).columns == columns
     mixed = corpus_pipeline.run(spark, workdir)
