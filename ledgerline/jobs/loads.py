@@ -35,11 +35,13 @@ def currencies_table(spark: SparkSession, staging_root: str) -> StagingTable:
 
 def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
               use_cursor: bool = True, load_id: str | None = None, files: list | None = None,
-              whole_history: bool = False) -> dict:
+              whole_history: bool = False, arrival: str | None = None) -> dict:
     """Validate ``source`` and append what is new to ``table``.
 
     ``source`` has the table's columns. ``files`` lists the landing files it
     was read from; the commit records them, so that no later load reads them.
+    ``arrival`` names the arrival folder they came in; a load of one is always
+    committed, so that its counts can be read from the manifest.
     With ``whole_history`` the source repeats what earlier versions of it held,
     and rejected rows that are in quarantine already are not added again.
     Returns rows read, rejected, not newer than the cursor and appended, the
@@ -80,7 +82,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
         table.write_load(watched.where(F.col(OUTCOME).isNotNull()), load_id)
     stats = obs.get
     appended = stats["rows_appended"]
-    committed = appended or stats["rows_quarantined"] or files and stats["rows_read"]
+    committed = appended or stats["rows_quarantined"] or (files or arrival) and stats["rows_read"]
     if committed:
         table.commit(
             load_id,
@@ -91,6 +93,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
             cursor_before=cursor,
             cursor_max=stats["cursor_max"] if appended else cursor,
             files=files,
+            arrival=arrival,
         )
     cursor_after = stats["cursor_max"] if appended and (cursor is None or stats["cursor_max"] > cursor) else cursor
     report = {
@@ -124,7 +127,7 @@ def _nothing_new(table: StagingTable, table_name: str) -> dict:
             "cursor_before": cursor, "cursor_after": cursor, "wrote": False, "load_id": None}
 
 
-def load_currencies(spark: SparkSession, rates_file: str, staging_root: str) -> dict:
+def load_currencies(spark: SparkSession, rates_file: str, staging_root: str, arrival: str | None = None) -> dict:
     """Append quotes from one version of the rates file newer than the cursor.
 
     The rates file holds the whole quote history and is replaced every day,
@@ -137,11 +140,11 @@ def load_currencies(spark: SparkSession, rates_file: str, staging_root: str) ->
     source = landing.read_landing_csv(
         spark, rates_file, schemas.CURRENCIES_SCHEMA, "*.csv", None, arrivals=False
     ).drop("source_file")
-    return load_rows(source, table, validation.validate_currencies, "staging.currencies", files=files, whole_history=True)
+    return load_rows(source, table, validation.validate_currencies, "staging.currencies", files=files, whole_history=True, arrival=arrival)
 
 
 def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
-                      arrivals: bool = True, only_new_files: bool = True) -> dict:
+                      arrivals: bool = True, only_new_files: bool = True, arrival: str | None = None) -> dict:
     """Append transaction rows from every landing transaction file.
 
     Files are selected by name (``transactions_batch_<n>.csv``); the rates
@@ -161,4 +164,4 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
         landing.TRANSACTION_FILE_PATTERN, arrivals, splittable="auto",
         paths=[f[0] for f in files] if files else None,
     ).drop("source_file")
-    return load_rows(source, table, validation.validate_transactions, "staging.transactions", files=files)
+    return load_rows(source, table, validation.validate_transactions, "staging.transactions", files=files, arrival=arrival)

@@ -32,9 +32,11 @@ import datetime as dt
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 OUTCOME = "outcome"
 EVENT_DATE = "event_date"
@@ -95,7 +97,8 @@ class Manifest:
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
     def append(self, row: dict) -> None:
-        df = self.spark.createDataFrame([Row(**row)], self.schema)
+        # From an Arrow table no Python worker has to start for the one row.
+        df = self.spark.createDataFrame(pa.Table.from_pylist([row], to_arrow_schema(self.schema)), self.schema)
         df.coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -118,6 +121,7 @@ LOAD_COMMIT_SCHEMA = T.StructType(
         T.StructField("cursor_before", T.TimestampNTZType()),
         T.StructField("cursor_max", T.TimestampNTZType()),
         T.StructField("files", T.ArrayType(FILE_SCHEMA)),
+        T.StructField("arrival", T.StringType()),  # the arrival folder, if the load read one
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -234,6 +238,7 @@ MART_COMMIT_SCHEMA = T.StructType(
         T.StructField("through_batch", T.LongType()),
         T.StructField("base_country", T.StringType()),
         T.StructField("rate_match", T.StringType()),
+        T.StructField("arrival", T.StringType()),
         T.StructField("published_at", T.TimestampNTZType()),
     ]
 )
