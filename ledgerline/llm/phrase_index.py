@@ -10,19 +10,25 @@ cover merge into spans to remove.
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words
+from ledgerline.llm.stored import shared_folder, stored
 
-#: Benchmark text that one pass over the corpus searches for. More text takes
-#: further passes in the same stage.
-PASS_CHARACTERS = 32_000_000
+#: Distinct phrases that one pass over the corpus searches for. More of them
+#: take further passes in the same stage.
+PASS_PHRASES = 500_000
+_WRITTEN = 1 << 16
 SAMPLED = 8
 GAP = 0
 
@@ -40,22 +46,54 @@ class Phrases:
     names: list[str]
 
 
-def phrases_of(items: list[tuple[str, str | None]], window: int) -> Phrases:
-    """All runs of ``window`` words of each item; an item with fewer words is
-    one phrase, an item without any has none."""
-    found = words.words(pa.array([t for _, t in items], pa.large_string()), words.PLAIN)
-    vocabulary, numbers = np.unique(found.hashes, return_inverse=True)
-    owners: dict[tuple[int, ...], set[int]] = {}
-    for item, (a, b) in enumerate(zip(found.rows[:-1].tolist(), found.rows[1:].tolist())):
-        own = (numbers[a:b] + 1).tolist()
-        for at in range(max(len(own) - window + 1, 1) if own else 0):
-            owners.setdefault(tuple(own[at : at + window]), set()).add(item)
-    padded = np.full((len(owners), window), -1, np.int64)
-    for row, phrase in zip(padded, owners):
-        row[window - len(phrase) :] = phrase
-    counts = np.array([0, *(len(x) for x in owners.values())])
-    flat = np.array([i for x in owners.values() for i in sorted(x)], np.int64)
-    return Phrases(vocabulary, padded, np.array([len(p) for p in owners], np.int64), flat, np.cumsum(counts), [n for n, _ in items])
+def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """(phrase, item) for all runs of ``window`` words of each item, as word
+    hashes; an item with fewer words is one phrase, an item without any has none."""
+    for batch in batches:
+        for at, texts in words.in_pieces(batch.column("text")):
+            found = words.words(texts, words.PLAIN)
+            sizes = np.diff(found.rows)
+            counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+            owners = np.repeat(np.arange(len(texts)), counts)
+            starts = found.rows[owners] + np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+            for cut in range(0, len(owners), _WRITTEN):
+                some = owners[cut : cut + _WRITTEN]
+                lengths = np.minimum(sizes[some], window)
+                ends = np.cumsum(lengths)
+                places = np.repeat(starts[cut : cut + _WRITTEN] - ends + lengths, lengths) + np.arange(ends[-1])
+                phrases = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found.hashes[places].view(np.int64)))
+                yield pa.RecordBatch.from_pydict({"phrase": phrases, "item": batch.column("item").take(pa.array(some + at))})
+
+
+def _phrase_blocks(items: DataFrame, window: int, block_phrases: int) -> list[str | None]:
+    """Folders that each hold about ``block_phrases`` of the distinct phrases in
+    ``items`` (item, text) with the items they are from; None stands for no phrases."""
+    found = items.mapInArrow(lambda batches: _windows(batches, window), "phrase array<long>, item string")
+    phrases = stored(found.groupBy("phrase").agg(F.collect_set("item").alias("items")))
+    blocks = -(-phrases.count() // block_phrases)
+    if not blocks:
+        return [None]
+    folder = f"{shared_folder(items.sparkSession)}/{uuid.uuid4().hex}.parquet"
+    dealt = phrases.withColumn("block", F.pmod(F.xxhash64("phrase"), F.lit(blocks)))
+    dealt.repartition(blocks, "block").write.partitionBy("block").parquet(folder)
+    return [f"{folder}/block={r[0]}" for r in dealt.select("block").distinct().orderBy("block").collect()]
+
+
+@functools.lru_cache(maxsize=1)
+def _read_phrases(folder: str | None, window: int) -> Phrases:
+    """One block of phrases, kept by the worker for its next tasks."""
+    table = pa.table({"phrase": pa.array([], pa.list_(pa.int64())), "items": pa.array([], pa.list_(pa.string()))})
+    if folder is not None:
+        files, path = pa.fs.FileSystem.from_uri(folder)
+        table = pa.dataset.dataset(path, filesystem=files, format="parquet").to_table(["phrase", "items"])
+    phrases, items = (pa.concat_arrays(table[c].chunks) if table[c].num_chunks else pa.array([], table[c].type) for c in ("phrase", "items"))
+    lengths = np.diff(phrases.offsets.to_numpy()).astype(np.int64)
+    vocabulary, numbers = np.unique(phrases.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    padded = np.full((len(phrases), window), -1, np.int64)
+    padded[np.arange(window) >= window - lengths[:, None]] = numbers + 1
+    names = items.flatten().dictionary_encode()
+    first = np.append(0, np.cumsum(np.diff(items.offsets.to_numpy())))
+    return Phrases(vocabulary, padded, lengths, names.indices.to_numpy(), first, names.dictionary.to_pylist())
 
 
 def sorted_suffixes(text: np.ndarray) -> np.ndarray:
@@ -167,7 +205,8 @@ def matches(found: words.Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarra
     return np.repeat(which, counts), origin[index.locate(rows)]
 
 
-def _pass(batches: Iterable[pa.RecordBatch], phrases: Phrases, last: bool, keep_text: bool) -> Iterator[pa.RecordBatch]:
+def _pass(batches: Iterable[pa.RecordBatch], folder: str | None, window: int, last: bool, keep_text: bool) -> Iterator[pa.RecordBatch]:
+    phrases = _read_phrases(folder, window)
     for batch in batches:
         for at, texts in words.in_pieces(batch.column("text")):
             rows = batch.slice(at, len(texts))
@@ -222,31 +261,25 @@ def _without(data: bytes, cuts: list[tuple[int, int]]) -> str:
 
 
 def find_phrases(docs: DataFrame, items: DataFrame, window: int = 10, keep_text: bool = False, text_column: str = "text",
-                 item_column: str = "item_id", item_text_column: str = "text", pass_characters: int = PASS_CHARACTERS) -> DataFrame:
+                 item_column: str = "item_id", item_text_column: str = "text", pass_phrases: int = PASS_PHRASES) -> DataFrame:
     """``docs`` with the columns n_words, n_hit, items and spans, which replace
     any of these names, and with ``text_column`` cut or without it.
 
     A word is a run of ASCII letters and digits and characters beyond ASCII,
     with A-Z as a-z. A word that lies in any occurrence of a phrase is hit;
     runs of hit words are the ``spans``, in code points. ``items`` has the ids
-    of the items found, as sorted strings. If ``keep_text`` is set, the texts
+    of the items found, as sorted strings; items without an id are found but
+    not listed. If ``keep_text`` is set, the texts
     come without the spans. Null texts have no words and stay null; repeated
     rows stay repeated.
     """
-    passes: list[list[tuple[str, str | None]]] = [[]]
-    size = 0
-    for name, text in items.select(items[item_column].cast("string"), items[item_text_column]).toLocalIterator():
-        if size > pass_characters:
-            passes.append([])
-            size = 0
-        passes[-1].append((str(name), text))
-        size += len(text or "")
+    blocks = _phrase_blocks(items.select(items[item_column].cast("string").alias("item"), items[item_text_column].alias("text")), window, pass_phrases)
     results = ["n_words", "n_hit", "items", "spans"]
     kept = [c for c in docs.columns if c not in (text_column, *results)]
     out = docs.select(F.struct(F.lit(0), *(docs[c] for c in kept)).alias("row"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"), docs[text_column].alias("text"))
     schema = f"row {out.schema['row'].dataType.simpleString()}, n_words long, n_hit long, hits binary, items array<string>, spans array<struct<start:long,end:long>>, text string"
-    for i, block in enumerate(passes):
-        phrases, last = phrases_of(block, window), i == len(passes) - 1
-        out = out.select("row", "hits", "items", "text").mapInArrow(lambda batches, phrases=phrases, last=last: _pass(batches, phrases, last, keep_text), schema)
+    for folder in blocks:
+        last = folder == blocks[-1]
+        out = out.select("row", "hits", "items", "text").mapInArrow(lambda batches, folder=folder, last=last: _pass(batches, folder, window, last, keep_text), schema)
     columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c in kept or keep_text and c == text_column]
     return out.select(*columns, *results)

@@ -106,7 +106,7 @@ def test_a_very_long_document_does_not_keep_others_out(spark):
 # -- benchmark phrases ----------------------------------------------------------
 def test_phrases_match_a_plain_search(spark):
     rng = random.Random(5)
-    items = [(i, sentence(rng, n, 12)) for i, n in enumerate([30, 12, 10, 3, 1])] + [(7, ""), (8, None), (9, "Zwölf, W3 w4!")]
+    items = [(i, sentence(rng, n, 12)) for i, n in enumerate([30, 12, 10, 3, 1])] + [(7, ""), (8, None), (9, "Zwölf, W3 w4!"), (None, "w5 w6")]
     docs = [sentence(rng, 40, 12) for _ in range(40)] + [f"{sentence(rng, 5)} {items[0][1].upper()} x w1" for _ in range(3)]
     docs += [None, "", "!!", "w1", "zwölf w3\nW4", "w2 " * 3000, items[1][1] + "!" + items[2][1]]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
@@ -114,11 +114,11 @@ def test_phrases_match_a_plain_search(spark):
     for i, t in items:
         w = words(t)
         for k in range(max(len(w) - 9, 1) if w else 0):
-            windows[tuple(w[k : k + 10])].add(str(i))
+            windows[tuple(w[k : k + 10])].update([] if i is None else [str(i)])
     df = texts(spark, docs)
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for most in (10**6, 50):
-        for r in phrase_index.find_phrases(df, bench, keep_text=True, pass_characters=most).collect():
+    for most in (10**6, 7):
+        for r in phrase_index.find_phrases(df, bench, keep_text=True, pass_phrases=most).collect():
             w, hit, found = words(docs[r["doc_id"]]), set(), set()
             for phrase, owners in windows.items():
                 for k in range(len(w) - len(phrase) + 1):
