@@ -3,7 +3,7 @@ volume/rate split of turnover changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import day_of
@@ -127,3 +127,34 @@ def quote_inverse_consistency(closing: DataFrame) -> DataFrame:
         product.alias("product"),
         F.abs(product - F.lit(1.0)).alias("deviation"),
     )
+
+
+def fill_rate_gaps(rated: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Days and currencies without a usable rate, converted at the last known one.
+
+    ``rated`` is ``metrics.daily_conversion`` output. The rate is that of the
+    latest earlier quote into a base code (or of one earlier the same day, when
+    only the last is empty); ``days_old`` says how stale it is. Without such a
+    quote the row stays, with NULL in its rate and dollar columns. Quotes are
+    first reduced to one per currency and day, so each currency's history is a
+    short list of days.
+    """
+    gaps = rated.where(F.col("currency_code").isNotNull() & ~F.col("is_base") & F.col("latest_rate").isNull())
+    base = rated.where("is_base").select(F.col("currency_code").alias("currency_code_with")).distinct()
+    usable = quotes.where(F.col("currency_code_div").isNotNull() & F.col("date_update").isNotNull()).join(base, "currency_code_with", "left_semi")
+    last = F.max(F.struct("date_update", "currency_code_with", F.col("currency_code_div").alias("rate")))
+    known = usable.groupBy("currency_code", day_of("date_update").alias("day")).agg(last.alias("quote"))
+    days = gaps.select("currency_code", F.col("date_update").alias("day"), "rows", "amount_sum").unionByName(known, allowMissingColumns=True)
+    so_far = Window.partitionBy("currency_code").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = days.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far)).where(F.col("rows").isNotNull())
+    rate, rate_date = F.col("quote.rate"), F.to_date("quote.date_update")
+    return filled.select(
+        F.col("day").alias("date_update"),
+        "currency_code",
+        F.col("rows").alias("transactions"),
+        F.col("amount_sum").alias("amount"),
+        rate.alias("rate"),
+        rate_date.alias("rate_date"),
+        F.datediff("day", rate_date).alias("days_old"),
+        (F.col("amount_sum") * rate).alias("amount_usd"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import quality, replay, validation
+from ledgerline.operators import outliers, quality, replay, validation
 from ledgerline.sources import tables
 
 
@@ -75,3 +75,8 @@ def catch_up_runs(spark: SparkSession, root: str) -> DataFrame:
     skipped as late."""
     accepted = validation.accepted_transactions(tables.transfers(spark, root))
     return replay.run_report(replay.replay_daily_loads(accepted, "transaction_dt"), "transaction_dt")
+
+
+def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions over a thousand times the usual amount of their currency and type."""
+    return outliers.amount_outliers(tables.transfers(spark, root))

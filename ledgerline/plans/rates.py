@@ -35,3 +35,8 @@ def turnover_change_drivers(spark: SparkSession, root: str) -> DataFrame:
 def quote_inverse_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Closing rate of each pair times that of its inverse, per day."""
     return rates.quote_inverse_consistency(rates.daily_closing_rates(tables.fx_quotes(spark, root)))
+
+
+def fill_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Dollar turnover for days without a usable quote, at the last known rate."""
+    return rates.fill_rate_gaps(_rated(spark, root), tables.fx_quotes(spark, root))
