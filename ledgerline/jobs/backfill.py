@@ -37,7 +37,8 @@ def missing_rows(landed: DataFrame, staged: DataFrame, columns: list[str]) -> Da
     return thousands.withColumn("_copy", F.explode(F.sequence(F.lit(1), left.cast("int")))).select(*columns)
 
 
-def _accepted_landing(spark: SparkSession, root: str, schema, glob: str, pattern: str | None, validate) -> DataFrame:
+def accepted_landing(spark: SparkSession, root: str, schema, glob: str, pattern: str | None, validate) -> DataFrame:
+    """Rows of all matching landing files that pass the staging rules."""
     rows = landing.read_landing_csv(spark, root, schema, glob, pattern, splittable="auto")
     return validation.accepted(validate(rows.where(~F.col(landing.MALFORMED))))
 
@@ -56,9 +57,9 @@ def backfill_skipped_rows(spark: SparkSession, landing_root: str, staging_root:
     tx_before, quotes_before = tx.committed_ids(), quotes.committed_ids()
     rates = latest_rates_file(spark, landing_root)
     if rates is not None:
-        landed = _accepted_landing(spark, rates, schemas.CURRENCIES_SCHEMA, "*.csv", None, validation.validate_currencies)
+        landed = accepted_landing(spark, rates, schemas.CURRENCIES_SCHEMA, "*.csv", None, validation.validate_currencies)
         quotes.append(missing_rows(landed, quotes.read(quotes_before), schemas.CURRENCY_COLUMNS))
-    landed = _accepted_landing(spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
+    landed = accepted_landing(spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
                                landing.TRANSACTION_FILE_PATTERN, validation.validate_transactions)
     tx.append(missing_rows(landed, tx.read(tx_before), schemas.TRANSACTION_COLUMNS))
     refresh_mart(spark, staging_root, mart_path, base_country)

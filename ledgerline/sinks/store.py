@@ -122,6 +122,9 @@ LOAD_COMMIT_SCHEMA = T.StructType(
         T.StructField("cursor_max", T.TimestampNTZType()),
         T.StructField("files", T.ArrayType(FILE_SCHEMA)),
         T.StructField("arrival", T.StringType()),  # the arrival folder, if the load read one
+        # The event days whose earlier loads this one replaces, if any.
+        T.StructField("replaces_from", T.DateType()),
+        T.StructField("replaces_to", T.DateType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -163,10 +166,19 @@ class StagingTable:
             .parquet(self.path)
             .where((F.col(OUTCOME) == outcome) & F.col(LOAD_ID).isin(ids))
         )
+        if outcome == STAGED:
+            for later, first, last in self._replacements(ids):
+                df = df.where((F.col(LOAD_ID) >= later) | ~F.col(EVENT_DATE).between(F.lit(first), F.lit(last)))
         if days is not None:
             df = df.where(F.col(EVENT_DATE).isin(list(days)))
         return df
 
+    def _replacements(self, ids: list[str]) -> list[tuple]:
+        """(load, first day, last day) of those loads that replace others."""
+        found = self.commits.read().where("replaces_from IS NOT NULL").select(LOAD_ID, "replaces_from", "replaces_to")
+        chosen = set(ids)
+        return [tuple(r) for r in found.collect() if r[0] in chosen]
+
     def read(self, load_ids: list[str] | None = None, days=None) -> DataFrame:
         """Staged rows of committed loads (optionally some loads or days);
         partition filters prune folders before any file is opened."""
@@ -210,6 +222,17 @@ class StagingTable:
     def append(self, rows: DataFrame) -> int:
         """Stage rows directly as one committed load (no validation, no
         cursor); used to seed a table. Returns rows written."""
+        return self._stage(rows)
+
+    def replace_days(self, rows: DataFrame, first: dt.date, last: dt.date) -> int:
+        """Let ``rows`` take the place of all rows staged so far for the event
+        days from ``first`` to ``last``. Rows of other days are left out, and
+        what is stored for those days stays untouched. Readers see the old rows
+        until the new ones are complete. Returns rows written."""
+        day = F.to_date(F.col(self.cursor_col))
+        return self._stage(rows.where(day.between(F.lit(first), F.lit(last))), replaces_from=first, replaces_to=last)
+
+    def _stage(self, rows: DataFrame, **replaces: dt.date) -> int:
         from pyspark.sql import Observation
 
         load_id = new_id()
@@ -221,9 +244,9 @@ class StagingTable:
         with counting(self.spark):
             self.write_load(tagged.withColumn(OUTCOME, F.lit(STAGED)), load_id)
         stats = obs.get
-        if stats["n"]:
+        if stats["n"] or replaces:
             self.commit(load_id, rows_read=stats["n"], rows_appended=stats["n"], rows_rejected=0,
-                        rows_not_newer=0, cursor_max=stats["mx"])
+                        rows_not_newer=0, cursor_max=stats["mx"], **replaces)
         return stats["n"]
 
 

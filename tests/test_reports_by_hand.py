@@ -44,6 +44,9 @@ EXPECTED = {
     rates.quote_inverse_consistency: [
         (fx.D1, "036", "840", None, 1.5, None, None), (fx.D1, "036", "978", 0.5, None, None, None),
         (fx.D1, "840", "978", 0.75, 1.25, 0.9375, 0.0625), (fx.D2, "840", "978", None, 1.5, None, None)],
+    # No quote into the dollar is known for this currency.
+    rates.fill_rate_gaps: [(fx.D1, "036", 1, 80.0, None, None, None, None)],
+    quality.amount_outliers: [],
     mart.base_currency_codes: [("840", "usa", 4), ("USDX", "usa", 1)],
 }
 
