@@ -20,7 +20,7 @@ every other folder.
 
 Mart layout::
 
-    <mart>/version=<id>/part-*.parquet
+    <mart>/version=<id>/part=<month>/part-*.parquet
     <mart>/_base_codes/version=<id>/part-*.parquet
     <mart>/_commits/part-*.parquet    (version, rows, loads seen, ...)
 """
@@ -33,7 +33,7 @@ import time
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -262,36 +262,55 @@ MART_COMMIT_SCHEMA = T.StructType(
         T.StructField("base_country", T.StringType()),
         T.StructField("rate_match", T.StringType()),
         T.StructField("arrival", T.StringType()),
+        # Where the rows are, if this version rewrote some parts only: the last
+        # version written as a whole, and the versions of parts written since.
+        T.StructField("whole_version", T.StringType()),
+        T.StructField("newer_parts", T.MapType(T.StringType(), T.StringType())),
         T.StructField("published_at", T.TimestampNTZType()),
     ]
 )
 
 
+VERSION = "version"
+PART = "part"
+
+
 class VersionedTable:
-    """A table replaced as a whole on every publish (the mart, projections).
+    """A table replaced on every publish (the mart, projections).
 
-    Each publish writes a complete new version folder and then appends one
-    manifest row; readers pick the latest committed version, so they never
-    see a half-written table. Old versions stay readable for audit.
+    Each publish writes a new version folder and then appends one manifest row;
+    readers pick the latest committed version, so they never see a half-written
+    table. Old versions stay readable for audit. Rows can be stored by ``part``,
+    a text made from their columns; a version may then rewrite some parts and
+    keep the files of all others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.part = part
         self.commits = Manifest(spark, f"{self.path}/_commits", MART_COMMIT_SCHEMA)
 
     def current(self) -> Row | None:
         rows = self.commits.read().orderBy(F.col("version").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def read(self, version: str | None = None) -> DataFrame:
-        if version is None:
-            cur = self.current()
-            if cur is None:
-                return self.spark.createDataFrame([], self.schema)
-            version = cur["version"]
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
+    def read(self, version: str | None = None, parts: list[str] | None = None) -> DataFrame:
+        """Rows of the current or an earlier version, optionally of some parts."""
+        row = self.current() if version is None else self.commits.read().where(F.col("version") == version).first()
+        if row is None:
+            return self.spark.createDataFrame([], self.schema)
+        whole, newer = row["whole_version"] or row["version"], row["newer_parts"] or {}
+        held = (F.col(VERSION) == whole) & (F.col(PART).isNull() | ~F.col(PART).isin(list(newer)))
+        for v in set(newer.values()):
+            held = held | (F.col(VERSION) == v) & F.col(PART).isin([p for p in newer if newer[p] == v])
+        if parts is not None:
+            held = held & F.col(PART).isin(parts)
+        stored = T.StructType([*self.schema.fields, T.StructField(VERSION, T.StringType()), T.StructField(PART, T.StringType())])
+        folders = [f"{self.path}/{VERSION}={v}" for v in sorted({whole, *newer.values()})]
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        return rows.where(held).select(*self.schema.fieldNames())
 
     def base_codes(self, version: str | None = None) -> DataFrame | None:
         if version is None:
@@ -303,24 +322,34 @@ class VersionedTable:
         return read_parquet_or_none(self.spark, path, "currency_code string")
 
     def write_version(self, df: DataFrame, base_codes: DataFrame | None = None) -> tuple[str, int]:
-        """Write a complete new version folder (not yet visible)."""
+        """Write the rows of a new version (not yet visible)."""
         from pyspark.sql import Observation
 
         version = new_id()
         obs = Observation(f"publish_{version.replace('-', '_')}")
         watched = df.select(*self.schema.fieldNames()).observe(obs, F.count(F.lit(1)).alias("n"))
         with counting(self.spark):
-            watched.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+            folder = f"{self.path}/{VERSION}={version}"
+            if self.part is None:
+                watched.write.mode("errorifexists").parquet(folder)
+            else:
+                by_part = watched.withColumn(PART, self.part).hint("rebalance", PART)
+                by_part.write.mode("errorifexists").partitionBy(PART).parquet(folder)
         if base_codes is not None:
             base_codes.select("currency_code").coalesce(1).write.mode("errorifexists").parquet(
                 f"{self.path}/_base_codes/version={version}"
             )
         return version, obs.get["n"]
 
-    def commit_version(self, version: str, rows: int, **stats) -> None:
-        """Make a written version current: one manifest row."""
+    def commit_version(self, version: str, rows: int, replaced: tuple[Row, list[str]] | None = None, **stats) -> None:
+        """Make a written version current: one manifest row. ``replaced`` names
+        the version before it and the parts rewritten, if it keeps the others."""
         row = {f.name: None for f in MART_COMMIT_SCHEMA.fields}
         row.update(stats)
+        if replaced:
+            before, parts = replaced
+            row["whole_version"] = before["whole_version"] or before["version"]
+            row["newer_parts"] = (before["newer_parts"] or {}) | {p: version for p in parts}
         row["version"] = version
         row["rows"] = rows
         row["published_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -331,6 +360,3 @@ class VersionedTable:
         version, rows = self.write_version(df, base_codes)
         self.commit_version(version, rows, **stats)
         return version
-
-
-MartTable = VersionedTable
