@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import timestamp_ntz
 from ledgerline.operators import validation
+from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.session import materialize
 from ledgerline.sinks.store import OUTCOME, REJECTED, STAGED, StagingTable, counting, new_id
 from ledgerline.sources import landing
 
 log = logging.getLogger(__name__)
 
+#: New files that a load names to the reader one by one.
+MAX_NAMED_FILES = 10_000
+
 def transactions_table(spark: SparkSession, staging_root: str) -> StagingTable:
     return StagingTable(spark, f"{staging_root.rstrip('/')}/transactions",
                         schemas.TRANSACTIONS_SCHEMA, schemas.TRANSACTION_CURSOR)
@@ -34,12 +39,12 @@ def currencies_table(spark: SparkSession, staging_root: str) -> StagingTable:
 
 
 def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
-              use_cursor: bool = True, load_id: str | None = None, files: list | None = None,
+              use_cursor: bool = True, load_id: str | None = None, files: list | DataFrame | None = None,
               whole_history: bool = False, arrival: str | None = None) -> dict:
     """Validate ``source`` and append what is new to ``table``.
 
     ``source`` has the table's columns. ``files`` lists the landing files it
-    was read from; the commit records them, so that no later load reads them.
+    was read from; they are stored with the load, so that no later load reads them.
     ``arrival`` names the arrival folder they came in; a load of one is always
     committed, so that its counts can be read from the manifest.
     With ``whole_history`` the source repeats what earlier versions of it held,
@@ -84,6 +89,8 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
     appended = stats["rows_appended"]
     committed = appended or stats["rows_quarantined"] or (files or arrival) and stats["rows_read"]
     if committed:
+        if isinstance(files, DataFrame):
+            table.write_files(files, load_id)
         table.commit(
             load_id,
             rows_read=stats["rows_read"],
@@ -92,7 +99,7 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
             rows_appended=appended,
             cursor_before=cursor,
             cursor_max=stats["cursor_max"] if appended else cursor,
-            files=files,
+            files=None if isinstance(files, DataFrame) else files,
             arrival=arrival,
         )
     cursor_after = stats["cursor_max"] if appended and (cursor is None or stats["cursor_max"] > cursor) else cursor
@@ -111,14 +118,25 @@ def load_rows(source: DataFrame, table: StagingTable, validate, table_name: str,
     return report
 
 
-def new_files(table: StagingTable, path: str, glob: str, name_pattern: str | None = None) -> list[tuple]:
-    """Landing files (path, size, time) that no committed load has read. The
-    list is what Spark's reader needs to plan the scan."""
+def new_files(table: StagingTable, path: str, glob: str, name_pattern: str | None = None) -> list[tuple] | DataFrame:
+    """Landing files (path, size, time) that no committed load has read.
+
+    Up to ``MAX_NAMED_FILES`` of them are a list, which spares the reader all
+    other files. More of them in a folder that was never loaded from stay a
+    table, so that no long list passes through the driver.
+    """
     files = landing.list_folder(table.spark, path, glob).withColumn("modified_us", F.unix_micros("modified"))
     if name_pattern:
         files = files.where(landing.last_segment(F.col("path")).rlike(name_pattern))
     key = ["path", "size_bytes", "modified_us"]
-    return [tuple(r) for r in files.select(key).join(table.loaded_files(), key, "left_anti").collect()]
+    new = files.join(table.loaded_files(), key, "left_anti")
+    some = new.select(key).limit(MAX_NAMED_FILES + 1).collect()
+    if len(some) > MAX_NAMED_FILES:
+        new = materialize(new)
+        if files.join(table.loaded_files(), key, "left_semi").isEmpty():
+            return new
+        some = new.select(key).collect()
+    return [tuple(r) for r in some]
 
 
 def _nothing_new(table: StagingTable, table_name: str) -> dict:
@@ -154,14 +172,18 @@ def load_transactions(spark: SparkSession, landing_root: str, staging_root: str,
     older ones.
     """
     table = transactions_table(spark, staging_root)
-    files = None
+    files = paths = only = None
     if only_new_files:
         files = new_files(table, landing_root, landing.TRANSACTION_FILE_GLOB, landing.TRANSACTION_FILE_PATTERN)
         if not files:
             return _nothing_new(table, "staging.transactions")
+        if isinstance(files, DataFrame):
+            only = bounded_broadcast(files)
+        else:
+            paths = [f[0] for f in files]
     source = landing.read_landing_csv(
         spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
         landing.TRANSACTION_FILE_PATTERN, arrivals, splittable="auto",
-        paths=[f[0] for f in files] if files else None,
+        paths=paths, only=only,
     ).drop("source_file")
     return load_rows(source, table, validation.validate_transactions, "staging.transactions", files=files, arrival=arrival)

@@ -12,6 +12,7 @@ Staging layout::
 
     <table>/load_id=<id>/outcome=staged|rejected/event_date=<day>/part-*.parquet
     <table>/_commits/part-*.parquet   (load_id, rows, rejected, cursor_max, ...)
+    <table>/_files/load_id=<id>/part-*.parquet   (landing files that the load read)
 
 Staged and quarantined rows of one load are written by one job, so the
 quarantine always matches the staged rows of the same committed load. The
@@ -195,7 +196,17 @@ class StagingTable:
 
     def loaded_files(self) -> DataFrame:
         """Landing files that committed loads have read."""
-        return self.commits.read().select(F.explode("files").alias("f")).select("f.*")
+        commits = self.commits.read()
+        named = commits.select(F.explode("files").alias("f")).select("f.*")
+        folder = f"{self.path}/_files"
+        if not path_exists(self.spark, folder):
+            return named
+        stored = self.spark.read.schema(T.StructType([*FILE_SCHEMA.fields, T.StructField(LOAD_ID, T.StringType())])).parquet(folder)
+        return named.union(stored.join(commits.select(LOAD_ID), LOAD_ID, "left_semi").select(FILE_SCHEMA.fieldNames()))
+
+    def write_files(self, files: DataFrame, load_id: str) -> None:
+        """Note the landing files of a load; they count once it is committed."""
+        files.select(FILE_SCHEMA.fieldNames()).write.parquet(f"{self.path}/_files/{LOAD_ID}={load_id}")
 
     # -- writing -----------------------------------------------------------
     def write_load(self, tagged: DataFrame, load_id: str) -> None:

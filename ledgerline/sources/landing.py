@@ -116,7 +116,8 @@ def changed_files_since(objects: DataFrame, since, until) -> DataFrame:
 
 def list_folder(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Files under a folder (recursively) as (path, size_bytes, last_modified,
-    modified); the last is a point in time, the one before it in session time.
+    modified, uri). ``modified`` is a point in time, ``last_modified`` the same
+    in session time; ``uri`` is the path as rows of a scan name it.
 
     Uses the ``binaryFile`` source with the content column pruned, so only
     file metadata is listed.
@@ -129,6 +130,7 @@ def list_folder(spark: SparkSession, root: str, glob: str | None = None) -> Data
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
         F.col("modificationTime").alias("modified"),
+        F.col("_metadata.file_path").alias("uri"),
     )
 
 
@@ -188,6 +190,7 @@ def read_landing_csv(
     enforce_header: bool = False,
     splittable: bool | str = False,
     paths: list[str] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Read every matching CSV file under ``root`` with a fixed schema.
 
@@ -207,7 +210,9 @@ def read_landing_csv(
     decides), since smaller files gain nothing from splitting. Either way
     gives the same rows, whatever mix of line ends a file has; lines of white
     space only are none. ``paths`` names the files under ``root`` to read
-    instead of all.
+    instead of all. ``only`` has the ``uri`` of files as ``list_folder`` gives
+    it; rows of any other file, such as one that came after the listing, are
+    left out inside the scan.
     """
     read = paths or root
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
@@ -251,6 +256,8 @@ def read_landing_csv(
     blank = F.coalesce(F.col(_CORRUPT), F.lit("x")).rlike(r"^\s*$") & (first == "")
 
     def tagged(frame: DataFrame) -> DataFrame:
+        if only is not None:
+            frame = frame.join(only.select("uri"), F.col("_metadata.file_path") == F.col("uri"), "left_semi")
         return frame.where(~blank).withColumn("_again", again).select(
             *(field(f) for f in schema.fields),
             object_key_of(F.col("_metadata.file_path"), root, arrivals).alias("source_file"),

@@ -442,3 +442,26 @@ def test_incremental_refresh_follows_a_change_of_base_country(spark, workdir):
     refresh_mart(spark, staging, two, base_country="germany")
     rows = [sorted(map(tuple, mart_table(spark, p).read().collect()), key=str) for p in (one, two)]
     assert rows[0] == rows[1]
+
+
+def test_many_new_files_are_chosen_inside_the_scan(spark, workdir, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_NAMED_FILES", 1)
+    root, staging = os.path.join(workdir, "landing é 1"), os.path.join(workdir, "staging")
+    for i in range(3):
+        write(f"{root}/d 1/landing/transactions_batch_{i}.csv", [tx_line(f"op{i}", f"2026-02-01 10:00:0{i}")])
+    table = loads.transactions_table(spark, staging)
+    assert loads.load_transactions(spark, root, staging)["rows_appended"] == 3
+    assert table.commits.read().select("files").first()[0] is None and table.loaded_files().count() == 3
+    assert loads.load_transactions(spark, root, staging)["rows_read"] == 0
+    for i in range(3, 6):
+        write(f"{root}/d 2/landing/transactions_batch_{i}.csv", [tx_line(f"op{i}", f"2026-02-01 10:00:0{i}")])
+    assert loads.load_transactions(spark, root, staging)["rows_read"] == 3
+    assert table.read().count() == 6 and table.loaded_files().count() == 6
+
+
+def test_scan_leaves_out_files_that_came_after_the_listing(spark, workdir):
+    write(f"{workdir}/a/transactions_batch_0.csv", [tx_line("old", "2026-02-01 10:00:00")])
+    listed = landing.list_folder(spark, workdir).select("uri").collect()
+    write(f"{workdir}/a/transactions_batch_1.csv", [tx_line("new", "2026-02-01 10:00:00")])
+    rows = landing.read_landing_csv(spark, workdir, schemas.TRANSACTIONS_SCHEMA, "*.csv", only=spark.createDataFrame(listed, "uri string"))
+    assert [r["operation_id"] for r in rows.collect()] == ["old"]
