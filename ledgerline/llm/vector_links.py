@@ -70,8 +70,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     """One row per vector: id, n_links and component_id.
 
     Vectors of the same length link when their cosine, in double precision, is
-    at least ``cosine``; no other pair does, and a few in a thousand links may
-    be missed. Equal vectors always link. The component is the smallest id
+    at least ``cosine``; no other pair does, and none is missed. Equal vectors
+    always link. The component is the smallest id
     that links reach. Null, empty and zero vectors and those with a null or
     non-finite part link with nothing. Ids are integers without repeats.
     """
