@@ -19,7 +19,6 @@ LATEST_RECORD_ORDER = [
     "transaction_dt",
     "landed_at",
     "src_version",
-    "operation_id",
     "account_number_from",
     "account_number_to",
     "currency_code",
@@ -31,26 +30,26 @@ LATEST_RECORD_ORDER = [
 ]
 
 
-def latest_record(prefix: str = "") -> F.Column:
-    """max_by over the record struct using LATEST_RECORD_ORDER; Spark orders
-    NULL struct fields lowest."""
-    rec = F.struct(*[F.col(prefix + c).alias(c) for c in TRANSFER_COLUMNS])
-    order = F.struct(*[F.col(prefix + c).alias(c) for c in LATEST_RECORD_ORDER])
-    return F.max_by(rec, order)
+def latest_record() -> F.Column:
+    """The newest record of a group that is keyed by operation id, as a struct
+    of all other columns. The struct is its own order, so each record travels
+    once; Spark orders NULL struct fields lowest."""
+    return F.max(F.struct(*LATEST_RECORD_ORDER))
+
+
+def latest_per_operation(records: DataFrame, count: F.Column) -> DataFrame:
+    """The newest record of every operation id, with ``count`` as its records."""
+    newest = records.groupBy("operation_id").agg(latest_record().alias("r"), count.alias("records"))
+    return newest.select(*[F.col(c if c == "operation_id" else "r." + c).alias(c) for c in TRANSFER_COLUMNS], "records")
 
 
 def latest_operation_status(transfers: DataFrame) -> DataFrame:
     """One current record per non-NULL operation id, with its record count.
 
-    A single aggregation keyed by operation id; max_by is combined map-side,
-    so an id with very many records costs one partial row per task.
+    A single aggregation keyed by operation id; the newest record is found
+    map-side first, so an id with very many records costs one partial row per task.
     """
-    return (
-        transfers.where(F.col("operation_id").isNotNull())
-        .groupBy("operation_id")
-        .agg(latest_record().alias("r"), F.count(F.lit(1)).alias("records"))
-        .select(*[F.col("r." + c).alias(c) for c in TRANSFER_COLUMNS], "records")
-    )
+    return latest_per_operation(transfers.where(F.col("operation_id").isNotNull()), F.count(F.lit(1)))
 
 
 def duplicate_operations(transfers: DataFrame) -> DataFrame:
@@ -58,7 +57,9 @@ def duplicate_operations(transfers: DataFrame) -> DataFrame:
     versus exact copies.
 
     Exact copies are first collapsed by grouping on all twelve columns (NULLs
-    group together), so the per-id stage works on distinct records.
+    group together), so the per-id stage works on distinct records. Statuses
+    and versions are gathered as sets, which are short for one id: counting them
+    with count_distinct would send every record three times.
     """
     distinct_records = (
         transfers.where(F.col("operation_id").isNotNull())
@@ -68,8 +69,8 @@ def duplicate_operations(transfers: DataFrame) -> DataFrame:
     per_id = distinct_records.groupBy("operation_id").agg(
         F.sum("copies").cast("long").alias("records"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("status").alias("distinct_statuses"),
-        F.count_distinct("src_version").alias("versions"),
+        F.size(F.collect_set("status")).cast("long").alias("distinct_statuses"),
+        F.size(F.collect_set("src_version")).cast("long").alias("versions"),
         F.min("transaction_dt").alias("first_transaction_dt"),
         F.max("transaction_dt").alias("last_transaction_dt"),
         latest_record().getField("status").alias("final_status"),

@@ -40,3 +40,13 @@ def test_current_record_order(spark):
     dup = {r["operation_id"]: (r["records"], r["distinct_rows"], r["final_status"], r["versions"])
            for r in quality.duplicate_operations(df).collect()}
     assert dup == {"a": (3, 3, "done", 3), "b": (2, 2, "declined", 2)}
+
+
+def test_duplicate_operations_sends_each_record_once(spark):
+    """Made-up records: counting distinct statuses must not multiply the rows."""
+    row = "id AS operation_id, '1' AS account_number_from, '2' AS account_number_to, '840' AS currency_code, 'usa' AS country, status, 't' AS transaction_type, 1.0D AS amount, TIMESTAMP_NTZ'2026-02-01 10:00:00' AS transaction_dt, 'f' AS src_file, v AS src_version, TIMESTAMP_NTZ'2026-02-02 00:00:00' AS landed_at"
+    df = spark.sql(f"SELECT {row} FROM VALUES ('a', 'done', 1L), ('a', 'done', 1L), ('a', NULL, 2L), ('a', 'queued', 1L), ('b', 'done', 1L) AS t(id, status, v)")
+    found = quality.duplicate_operations(df)
+    assert [(r["operation_id"], r["records"], r["distinct_rows"], r["exact_copies"], r["distinct_statuses"], r["versions"], r["final_status"])
+            for r in found.collect()] == [("a", 4, 3, 1, 2, 2, None)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
