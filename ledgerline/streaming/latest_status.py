@@ -1,11 +1,10 @@
 """A table of each operation's current record, maintained from a stream.
 
-A streaming aggregation keyed by operation id keeps, in Spark's checkpointed
-state store, the newest record (``max_by`` over the record order) and the
-record count. In update mode each micro-batch emits only the ids it changed;
-``foreachBatch`` appends them to a ``LatestRecordTable`` keyed by batch id,
-so a replayed batch is applied once and a batch costs the size of its
-changes.
+Each micro-batch is reduced to the newest record and the number of records of
+every operation in it, and ``foreachBatch`` merges that into a
+``LatestRecordTable`` under the batch id, so a replayed batch is applied once.
+The table itself is all that is kept of earlier batches: no operation stays in
+the memory of the stream, and a batch costs the size of its changes.
 """
 
 from __future__ import annotations
@@ -18,13 +17,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline import schemas
-from ledgerline.operators.quality import TRANSFER_COLUMNS, latest_record
+from ledgerline.operators.quality import TRANSFER_COLUMNS, latest_operation_status, latest_per_operation
 from ledgerline.sinks.store import Manifest, VersionedTable, counting, new_id
 from ledgerline.sources import landing
 from ledgerline.streaming import loads as stream_loads
 
-BATCH = "_batch"
-
 CHANGE_COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("folder", T.StringType()),
@@ -37,11 +34,11 @@ class LatestRecordTable:
     """One current row per operation id, kept as a base snapshot plus the
     change batches appended since.
 
-    A micro-batch writes only the rows it changed (full current records,
-    tagged with the batch id) into a folder of its own and commits it with a
+    A micro-batch writes one row per operation in it (its newest record there,
+    and how many there were) into a folder of its own and commits it with a
     manifest row, so its cost follows the size of the change, not of the
-    table. Reading takes, per id, the row of the newest batch (a ``max_by``
-    aggregation over base and changes). Every ``compact_every`` batches the
+    table. Reading takes, per id, the newest record and the sum of the counts
+    over base and changes. Every ``compact_every`` batches the
     current view is published as a new base version, which bounds the
     number of change folders a reader merges.
     """
@@ -55,8 +52,7 @@ class LatestRecordTable:
             T.StructField("landed_at", T.TimestampNTZType()),
             T.StructField("records", T.LongType()),
         ])
-        with_batch = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
-        self.base = VersionedTable(spark, f"{self.path}/base", with_batch)
+        self.base = VersionedTable(spark, f"{self.path}/base", self.schema)
         self.changes = Manifest(spark, f"{self.path}/_changes", CHANGE_COMMIT_SCHEMA)
         self.compact_every = compact_every
 
@@ -71,29 +67,23 @@ class LatestRecordTable:
         through = self._base_through()
         return self.changes.read().where(F.col("batch_id") > through).select("batch_id", "folder").collect()
 
-    def _merged(self) -> DataFrame:
-        cols = self.schema.fieldNames()
-        parts = [self.base.read()] if self.base.current() is not None else []
-        folders = [r["folder"] for r in self._pending()]
-        if folders:
-            parts.append(self.spark.read.schema(self.base.schema).parquet(*folders))
-        if not parts:
-            return self.spark.createDataFrame([], self.base.schema)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        newest = F.max_by(F.struct(*[F.col(c) for c in cols + [BATCH]]), F.col(BATCH))
-        return rows.groupBy("operation_id").agg(newest.alias("r")).select("r.*")
-
     def read(self) -> DataFrame:
         """The current row of every operation id."""
-        return self._merged().drop(BATCH)
+        rows = self.base.read()
+        folders = [r["folder"] for r in self._pending()]
+        if not folders:
+            return rows
+        changes = self.spark.read.schema(self.schema).parquet(*folders)
+        return latest_per_operation(rows.unionByName(changes), F.sum("records"))
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch of changed rows (once per batch id)."""
+        """Merge in one micro-batch (once per batch id): the newest record of
+        each operation in it, with its number of records there."""
         if self.applied(batch_id):
             return
         folder = f"{self.path}/changes/batch={batch_id:012d}-{new_id()}"
         obs = Observation(f"latest_{batch_id}_{new_id().replace('-', '_')}")
-        out = changed.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        out = changed.select(*self.schema.fieldNames())
         with counting(self.spark):
             out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
         self.changes.append({"batch_id": batch_id, "folder": folder,
@@ -109,7 +99,7 @@ class LatestRecordTable:
         if not pending:
             return
         through = max(r["batch_id"] for r in pending)
-        self.base.publish(self._merged(), through_batch=through)
+        self.base.publish(self.read(), through_batch=through)
 
 
 def latest_table(spark: SparkSession, path: str) -> LatestRecordTable:
@@ -121,17 +111,11 @@ def start_latest_status_stream(spark: SparkSession, records: DataFrame, table_pa
     """``records`` is a streaming DataFrame with the twelve transfer columns
     (nine record columns plus src_file, src_version, landed_at)."""
     table = latest_table(spark, table_path)
-    agg = (
-        records.where(F.col("operation_id").isNotNull())
-        .groupBy("operation_id")
-        .agg(latest_record().alias("r"), F.count(F.lit(1)).alias("records"))
-    )
 
-    def upsert_batch(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(*[F.col("r." + c).alias(c) for c in TRANSFER_COLUMNS], "records")
-        table.apply(rows, batch_id)
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        table.apply(latest_operation_status(batch), batch_id)
 
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
+    w = records.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

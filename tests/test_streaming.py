@@ -63,3 +63,19 @@ def test_latest_status_stream_keeps_newest_record(spark, workdir):
     table.compact()
     again = {r["operation_id"]: (r["status"], r["records"], r["src_version"]) for r in table.read().collect()}
     assert again == got and table._pending() == []
+
+
+def test_latest_status_stream_holds_no_operation_in_memory(spark, workdir):
+    root, path, ckpt = (os.path.join(workdir, x) for x in ("landing", "latest", "ckpt"))
+    objects = spark.sql("SELECT id AS version_id, TIMESTAMP_NTZ'2026-02-09 00:00:00' AS last_modified FROM range(10)")
+    table = latest_status.latest_table(spark, path)
+    for version, status in enumerate(("queued", "done", "sent")):
+        # The last file holds an older record, after the table was compacted.
+        time = "2026-02-01 10:00:00" if status == "sent" else f"2026-02-0{version + 2} 10:00:00"
+        write(f"{root}/{version}/landing/transactions_batch_0.csv", [tx_line("a", time, status=status)] * 2)
+        records = latest_status.transfer_records_stream(spark, root, objects)
+        latest_status.start_latest_status_stream(spark, records, path, ckpt).awaitTermination()
+        if status == "done":
+            table.compact()
+    assert [(r["status"], r["records"], r["src_version"]) for r in table.read().collect()] == [("done", 6, 1)]
+    assert not os.path.exists(f"{ckpt}/state")
