@@ -14,25 +14,26 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.stored import sent_if_few, stored
 
-def segment_keys(line: Column, length: Column, edits: int) -> tuple[list[Column], list[Column]]:
-    """Keys of the line's own segments, and of the substrings to look up.
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """(hash, key, own) of every line: the keys of its own segments, and those of
+    the substrings to look up.
 
     If segment i is the first that is whole, at most i edits lie before it and
-    the others behind it, which bounds how far it can have moved.
+    the others behind it, which bounds how far it can have moved. Each row makes
+    one key, since Java leaves one long function for all keys uncompiled.
     """
-
-    def key(i: int, size: Column, moved: int) -> Column:
-        start, end = (F.floor(size * j / (edits + 1)).cast("int") for j in (i, i + 1))
-        return F.xxhash64(F.substring(line, start + (moved + 1), end - start), F.lit(i), size)
-
-    own = [key(i, length, 0) for i in range(edits + 1)]
-    others = [
-        key(i, length - shorter, moved)
+    places = [(i, 0, 0, True) for i in range(edits + 1)] + [
+        (i, shorter, moved, False)
         for shorter in range(edits + 1) for i in range(edits + 1)
         for moved in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)
         if shorter or moved
     ]
-    return own, others
+    names = ("i", "shorter", "moved", "own")
+    listed = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, place))) for place in places))
+    each = lines.select("hash", "line", F.length("line").alias("length"), F.inline(listed))
+    size = F.col("length") - F.col("shorter")
+    start, end = (F.floor(size * j / (edits + 1)).cast("int") for j in (F.col("i"), F.col("i") + 1))
+    return each.select("hash", F.xxhash64(F.substring("line", start + F.col("moved") + 1, end - start), "i", size).alias("key"), "own")
 
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -42,9 +43,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     repeat. Each line only asks whether there is such an earlier line, so a
     family of similar lines gives a row per line and not one per pair.
     """
-    own, others = segment_keys(F.col("line"), F.length("line"), edits)
-    posted = lines.select("hash", F.posexplode(F.array(*own, *others)).alias("n", "key"))
-    posted = posted.select("key", "hash", (F.col("n") <= edits).alias("own"))
+    posted = segment_keys(lines, edits)
     met = posted.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("filed"))
     keys = sent_if_few(met.where("low < high and filed").select("key"))
     meeting = stored(posted.join(keys, "key").distinct())

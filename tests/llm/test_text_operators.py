@@ -304,3 +304,14 @@ def test_places_of_many_matches_and_runs_of_kept_lines(spark):
     got = line_copies.drop_repeated_lines(texts(spark, rows)).orderBy("doc_id").collect()
     assert got[0]["text"] == rows[0] and got[0]["n_dropped"] == 0
     assert got[1]["text"] == "\n".join(["", *(lines[i] for i in (1, 2, 5, 6, 7)), ""]) and got[1]["n_dropped"] == 4
+
+
+def test_segment_keys_meet_within_the_edits_and_are_made_by_one_expression(spark):
+    """A line and its made-up variants share a key that the earlier one filed."""
+    line = "the quick brown fox jumps over the dog"
+    near = [line[:3] + line[5:], "xx" + line, line[:20] + "é" + line[21:-1], line[:10] + "-" + line[10:30] + line[31:]]
+    df = spark.createDataFrame(list(enumerate([line, *near])), "hash long, line string")
+    keys = line_copies.segment_keys(df, 2)
+    assert keys._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(") == 1
+    made = {n: ({r.key for r in keys.collect() if r.hash == n and r.own}, {r.key for r in keys.collect() if r.hash == n}) for n in range(5)}
+    assert all(made[0][0] & made[n][1] or made[n][0] & made[0][1] for n in range(1, 5))
