@@ -30,7 +30,8 @@ GROUP_EDGES = 2_000_000
 #: So many words that may stand in phrases are sent to all tasks. With more of
 #: them, edges with rare words are counted too.
 BROADCAST_WORDS = 4_000_000
-PIECE_BYTES = 8 << 20
+#: Text that is split into words at a time; its arrays take many times as much memory.
+PIECE_BYTES = 4 << 20
 SCALE = 2_000_000
 _ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _INSIDE = ~_ENDS & ~np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
@@ -120,11 +121,10 @@ class _Plan:
     def counted(self, table: pa.Table, least: int) -> pa.Table:
         """Phrases of one task's edges that occur ``least`` times or more, and
         all parts of counts that other tasks add to."""
-        blocks = [np.frombuffer(b, self.kind).reshape(LONGEST + 1, -1) for b in table["edges"].to_pylist()]
-        rows = np.concatenate(blocks, axis=1)
+        # Blocks are read where Arrow holds them, without a copy.
+        rows = np.concatenate([np.frombuffer(b.as_buffer(), self.kind).reshape(LONGEST + 1, -1) for b in table["edges"]], axis=1)
+        rows = rows[:, np.lexsort(rows[:LONGEST][::-1])]
         edges, counts = rows[:LONGEST], rows[LONGEST].astype(np.int64)
-        order = np.lexsort(edges[::-1])
-        edges, counts = edges[:, order], counts[order]
         out = []
         for length in range(LONGEST, 1, -1):
             edges, counts = _sums(edges[:length], counts)

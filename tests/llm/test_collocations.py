@@ -3,7 +3,10 @@
 import collections
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import collocations
@@ -50,3 +53,17 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, known, group):
 def test_no_phrases(spark):
     df = spark.createDataFrame([(None, None)], "text string, lang string")
     assert collocations.find_collocations(df).count() == collocations.find_collocations(df.limit(0)).count() == 0
+
+
+def test_counting_words_and_phrases_needs_bounded_memory():
+    """12 MB of made-up text in one batch is worked through in small pieces."""
+    text = " ".join(str(n * 7919 % 5003) for n in range(20_000))
+    texts = pa.array([text] * (12_000_000 // len(text)))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(texts), np.int64)), texts, pa.array(["en"] * len(texts))], ["kind", "text", "lang"])
+    plan = collocations._Plan(None, np.empty(0, np.uint64), 4)
+    for step, most in ((collocations._vocabulary, 100e6), (plan.packed, 150e6)):
+        tracemalloc.start()
+        assert sum(1 for _ in step([batch])) > 1
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most
