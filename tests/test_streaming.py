@@ -1,8 +1,10 @@
 """Streaming loads and the latest-status table on small files written by the
 test (all records made up for the test), with a stop and restart."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,3 +81,11 @@ def test_latest_status_stream_holds_no_operation_in_memory(spark, workdir):
             table.compact()
     assert [(r["status"], r["records"], r["src_version"]) for r in table.read().collect()] == [("done", 6, 1)]
     assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_staged_files_are_compressed_well(spark, workdir):
+    from tests import fixtures as fx
+
+    loads.transactions_table(spark, workdir).append(fx.transactions(spark))
+    files = glob.glob(f"{workdir}/transactions/load_id=*/**/*.parquet", recursive=True)
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
