@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.jobs import loads
 from ledgerline.jobs.mart import mart_table, refresh_mart, refresh_mart_incremental
-from ledgerline.operators import metrics
+from ledgerline.operators import metrics, validation
 from ledgerline.sinks import csv_export, jdbc
 from ledgerline.sinks.store import OUTCOME, STAGED
 from ledgerline.sources import landing
@@ -465,3 +465,19 @@ def test_scan_leaves_out_files_that_came_after_the_listing(spark, workdir):
     write(f"{workdir}/a/transactions_batch_1.csv", [tx_line("new", "2026-02-01 10:00:00")])
     rows = landing.read_landing_csv(spark, workdir, schemas.TRANSACTIONS_SCHEMA, "*.csv", only=spark.createDataFrame(listed, "uri string"))
     assert [r["operation_id"] for r in rows.collect()] == ["old"]
+
+
+def test_days_are_read_from_the_loads_that_can_hold_them(spark, workdir):
+    # Rows are made up for the test.
+    staging = os.path.join(workdir, "staging")
+    table = loads.transactions_table(spark, staging)
+    for day in (1, 3, 5):
+        rows = fx.transactions(spark, [(f"op{day}", "1", "2", "840", "usa", "done", "t", 1.0, fx.ts(f"2026-02-0{day} 10:00:00"))])
+        loads.load_rows(rows, table, validation.validate_transactions, "staging.transactions")
+        assert table.cursor() == fx.ts(f"2026-02-0{day} 10:00:00")
+    for day in (1, 3, 5):
+        read = loads.transactions_table(spark, staging).read(days=[dt.date(2026, 2, day)])
+        assert [r["operation_id"] for r in read.collect()] == [f"op{day}"]
+        assert len({f.split("load_id=")[1].split("/")[0] for f in read.inputFiles()}) <= 2
+    assert table.read(days=[dt.date(2026, 2, 9)]).count() == 0 and table.read().count() == 3
+    assert table.quarantine().inputFiles() == []
