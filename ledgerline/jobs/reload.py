@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from ledgerline import schemas
 from ledgerline.jobs.backfill import accepted_landing
 from ledgerline.jobs.loads import transactions_table
-from ledgerline.jobs.mart import refresh_mart
+from ledgerline.jobs.mart import refresh_mart_incremental
 from ledgerline.operators import validation
 from ledgerline.sources import landing
 
@@ -18,7 +18,7 @@ def reload_event_days(spark: SparkSession, landing_root: str, staging_root: str,
                       first: dt.date, last: dt.date, base_country: str = schemas.BASE_COUNTRY) -> dict:
     """Replace what is staged for the event days from ``first`` to ``last`` by
     the accepted rows of all landing files, late and repeated ones included,
-    then refresh the mart. Returns the refresh's report.
+    then refresh the mart for what that changes. Returns the refresh's report.
 
     Other days stay as they are stored. A run that stopped is simply repeated:
     before its rows are complete nothing changes, and afterwards the same rows
@@ -29,4 +29,4 @@ def reload_event_days(spark: SparkSession, landing_root: str, staging_root: str,
     landed = accepted_landing(spark, landing_root, schemas.TRANSACTIONS_SCHEMA, landing.TRANSACTION_FILE_GLOB,
                               landing.TRANSACTION_FILE_PATTERN, validation.validate_transactions)
     transactions_table(spark, staging_root).replace_days(landed, first, last)
-    return refresh_mart(spark, staging_root, mart_path, base_country)
+    return refresh_mart_incremental(spark, staging_root, mart_path, base_country)

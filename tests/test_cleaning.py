@@ -7,9 +7,10 @@ import os
 import random
 import statistics
 
+from ledgerline import schemas
 from ledgerline.jobs import loads
 from ledgerline.jobs.cleaning import operations_table, rebuild_clean_operations
-from ledgerline.jobs.mart import mart_table
+from ledgerline.jobs.mart import mart_table, refresh_mart
 from ledgerline.jobs.reload import reload_event_days
 from ledgerline.operators import metrics, rates
 from ledgerline.operators.outliers import amount_outliers
@@ -56,6 +57,22 @@ def test_reloaded_days_replace_only_themselves(spark, workdir):
     assert {r[0] for r in table.read().select("operation_id").collect()} == {"o4", "new"}
 
 
+def test_reload_refreshes_other_days_only_if_a_base_code_went(spark, workdir):
+    root, staging, mart_path = (os.path.join(workdir, n) for n in ("landing", "staging", "mart"))
+    write(f"{root}/2026-02-05/landing/transactions_batch_0.csv", [tx_line(f"o{day}", f"2026-02-0{day} 10:00:00", amount="5.0") for day in (1, 2)])
+    loads.load_transactions(spark, root, staging)
+    table = loads.transactions_table(spark, staging)
+    table.append(fx.transactions(spark, [("x", "1", "2", "999", "italy", "done", "t", 7.0, fx.ts("2026-02-01 10:00:00"))]))
+    # The faulty load: its row makes 999 a code of the dollar.
+    table.append(fx.transactions(spark, [("y", "1", "2", "999", schemas.BASE_COUNTRY, "done", "t", 1.0, fx.ts("2026-02-02 10:00:00"))]))
+    refresh_mart(spark, staging, mart_path)
+    first_day = lambda: {r["currency_from"]: r["amount_total"] for r in mart_table(spark, mart_path).read().where("date_update = '2026-02-01'").collect()}
+    assert first_day()["999"] == 7.0
+    for mode in ("full", "incremental"):
+        report = reload_event_days(spark, root, staging, mart_path, dt.date(2026, 2, 2), dt.date(2026, 2, 2))
+        assert report["mode"] == mode and first_day()["999"] is None
+
+
 def test_last_known_rate_is_carried_forward(spark):
     def sent(day, code="978", country="italy", amount=10.0):
         return ("x", "1", "2", code, country, "done", "t", amount, fx.ts(f"2022-10-{day} 10:00:00"))
