@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import schemas
 from ledgerline.jobs import loads
 from ledgerline.operators import validation
+from ledgerline.session import share_listing
 from ledgerline.sinks.store import StagingTable
 from ledgerline.sources import landing
 
@@ -26,6 +27,7 @@ def landing_stream(spark: SparkSession, landing_root: str, schema: T.StructType,
                    with_path: bool = False) -> DataFrame:
     """Typed rows of files appearing under ``landing_root`` (with ``_path``,
     the file's path, if asked)."""
+    share_listing(spark)  # the stream lists the whole folder on each start
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
     reader = spark.readStream.schema(with_corrupt).options(**landing.CSV_OPTIONS)
     reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
@@ -46,9 +48,7 @@ def batch_load_id(query_name: str, batch_id: int) -> str:
 def _already_committed(table: StagingTable, load_id: str) -> bool:
     """Whether any attempt of this micro-batch committed (attempts are
     committed as ``<load_id>-<attempt id>``, empty batches as ``<load_id>``)."""
-    ids = table.commits.read().select("load_id")
-    hit = (F.col("load_id") == load_id) | F.col("load_id").startswith(load_id + "-")
-    return ids.where(hit).limit(1).count() > 0
+    return any(i == load_id or i.startswith(load_id + "-") for i in table.committed_ids())
 
 
 def stage_batch(table: StagingTable, validate, table_name: str, query_name: str,

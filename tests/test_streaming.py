@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline import schemas
 from ledgerline.jobs import loads
 from ledgerline.streaming import latest_status
 from ledgerline.streaming import loads as stream_loads
@@ -29,6 +30,18 @@ def test_stream_load_survives_restart_without_duplicates(spark, workdir):
     assert [r[0] for r in table.quarantine().select("reject_reason").collect()] == ["null_operation_id"]
 
 
+def test_stream_lists_many_arrival_folders_in_few_tasks(spark, workdir):
+    root, staging, ckpt = (os.path.join(workdir, x) for x in ("landing", "staging", "ckpt"))
+    for version in range(40):
+        write(f"{root}/{version}/landing/transactions_batch_0.csv", [tx_line(f"o{version}", "2026-02-01 10:00:00")])
+    status, seen = spark.sparkContext.statusTracker(), set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    stream_loads.landing_stream(spark, root, schemas.TRANSACTIONS_SCHEMA, "*.csv", None)
+    listing = [status.getStageInfo(s) for j in set(status.getJobIdsForGroup()) - seen for s in status.getJobInfo(j).stageIds]
+    assert listing and max(s.numTasks for s in listing) < 40
+    stream_loads.start_transactions_stream(spark, root, staging, ckpt).awaitTermination()
+    assert loads.transactions_table(spark, staging).read().count() == 40
+
+
 def test_replayed_micro_batch_is_applied_once(spark, workdir):
     staging = os.path.join(workdir, "staging")
     table = loads.transactions_table(spark, staging)
